@@ -289,3 +289,291 @@ def scatter_map(spark: SparkSession, folder: str) -> DataFrame:
     out = geo.scatter_map_data(observations(spark, folder), "lat", "lon", size="weight",
                                color="source", keep=["obs_id"])
     return out.select("obs_id", "lat", "lon", "source", "marker")
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used as test oracles --------------------
+
+_AMOUNT = "CASE WHEN isnan(amount) THEN NULL ELSE amount END"
+_ISO_PERIOD = ("CASE WHEN regexp_matches(period, '^\\d{4}-\\d{2}-\\d{2}$') "
+               "THEN TRY_CAST(period AS DATE) END")
+
+STACKED_BAR_SQL = f"""
+SELECT source, sector,
+       COALESCE(SUM(a), 0)::DOUBLE AS total,
+       COALESCE(SUM(CASE WHEN a > 0 THEN a END), 0)::DOUBLE AS positive,
+       COALESCE(SUM(CASE WHEN a < 0 THEN a END), 0)::DOUBLE AS negative
+FROM (SELECT source, sector, {_AMOUNT} AS a FROM observations)
+GROUP BY source, sector
+"""
+
+PIE_SHARES_SQL = f"""
+WITH kept AS (SELECT source, {_AMOUNT} AS a FROM observations WHERE {_AMOUNT} >= 0),
+t AS (SELECT source, SUM(a) AS total FROM kept GROUP BY source)
+SELECT source, total, CASE WHEN (SELECT SUM(a) FROM kept) = 0 THEN NULL
+                           ELSE total / (SELECT SUM(a) FROM kept) END AS share
+FROM t
+"""
+
+BUBBLE_SUMS_SQL = f"""
+SELECT source, year,
+       COALESCE(SUM({_AMOUNT}), 0)::DOUBLE AS sum_amount,
+       COALESCE(SUM(quantity), 0)::BIGINT AS sum_quantity,
+       COALESCE(SUM(CASE WHEN isnan(weight) THEN NULL ELSE weight END), 0)::DOUBLE AS sum_weight,
+       COUNT(*) AS n_rows
+FROM observations GROUP BY source, year
+"""
+
+GROUP_AGGREGATES_SQL = f"""
+SELECT source, sector,
+       COALESCE(SUM(a), 0)::DOUBLE AS sum_amount, AVG(a) AS avg_amount,
+       MIN(a) AS min_amount, MAX(a) AS max_amount, COUNT(a) AS count_amount
+FROM (SELECT source, sector, {_AMOUNT} AS a FROM observations
+      WHERE source IS NOT NULL AND sector IS NOT NULL)
+GROUP BY source, sector
+"""
+
+TEXT_TO_NUMBER_SQL = """
+SELECT obs_id, value_text,
+       CASE WHEN regexp_matches(trim(value_text), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+            THEN TRY_CAST(trim(value_text) AS DOUBLE) END AS value_number
+FROM observations
+"""
+
+SECTOR_NOT_BUSINESS_SQL = """
+SELECT obs_id, source, sector FROM observations WHERE sector IS DISTINCT FROM '1) Business'
+"""
+
+BREAKDOWN_PATTERN_SQL = """
+SELECT obs_id, breakdown FROM observations WHERE regexp_matches(breakdown, 'Wages|Capital')
+"""
+
+PERIOD_PREFIX_SQL = """
+SELECT obs_id, period FROM observations WHERE starts_with(period, '2020-03')
+"""
+
+SOURCE_CHOICE_SQL = """
+SELECT obs_id, source, amount FROM observations
+WHERE source IN ('energy_use', 'population', 'air_quality')
+"""
+
+PERIOD_CHOICE_SQL = f"""
+SELECT obs_id, period FROM observations
+WHERE {_ISO_PERIOD} IN (DATE '2020-01-01', DATE '2020-06-30', DATE '2024-02-29')
+"""
+
+AMOUNT_RANGE_SQL = f"""
+SELECT obs_id, amount FROM observations WHERE {_AMOUNT} BETWEEN 100 AND 1000
+"""
+
+ROWS_WITHOUT_NULLS_SQL = """
+SELECT obs_id, source, country, period, amount FROM observations
+WHERE country IS NOT NULL AND period IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+"""
+
+FILL_ZERO_SQL = f"""
+SELECT obs_id, COALESCE({_AMOUNT}, 0)::DOUBLE AS amount, COALESCE(quantity, 0)::BIGINT AS quantity,
+       COALESCE(CASE WHEN isnan(weight) THEN NULL ELSE weight END, 0)::DOUBLE AS weight
+FROM observations
+"""
+
+FILL_MEAN_SQL = f"""
+SELECT obs_id,
+       COALESCE({_AMOUNT}, (SELECT AVG({_AMOUNT}) FROM observations)) AS amount,
+       COALESCE(quantity::DOUBLE, (SELECT AVG(quantity) FROM observations)) AS quantity,
+       COALESCE(CASE WHEN isnan(weight) THEN NULL ELSE weight END,
+                (SELECT AVG(CASE WHEN isnan(weight) THEN NULL ELSE weight END) FROM observations)) AS weight
+FROM observations
+"""
+
+FILL_MODE_SQL = f"""
+WITH ma AS (SELECT {_AMOUNT} AS v, COUNT(*) AS c FROM observations WHERE {_AMOUNT} IS NOT NULL GROUP BY 1
+            ORDER BY c DESC, v ASC LIMIT 1),
+     mq AS (SELECT quantity AS v, COUNT(*) AS c FROM observations WHERE quantity IS NOT NULL GROUP BY 1
+            ORDER BY c DESC, v ASC LIMIT 1),
+     my AS (SELECT year AS v, COUNT(*) AS c FROM observations WHERE year IS NOT NULL GROUP BY 1
+            ORDER BY c DESC, v ASC LIMIT 1)
+SELECT obs_id, COALESCE({_AMOUNT}, (SELECT v FROM ma)) AS amount,
+       COALESCE(quantity, (SELECT v FROM mq)) AS quantity, COALESCE(year, (SELECT v FROM my)) AS year
+FROM observations
+"""
+
+ZERO_TO_MINUS_ONE_SQL = """
+SELECT obs_id,
+       CASE WHEN amount = 0 AND NOT isnan(amount) THEN -1.0 ELSE amount END AS amount,
+       CASE WHEN quantity = 0 THEN -1 ELSE quantity END AS quantity,
+       CASE WHEN weight = 0 AND NOT isnan(weight) THEN -1.0 ELSE weight END AS weight
+FROM observations
+"""
+
+MINMAX_SCALED_SQL = f"""
+WITH x AS (SELECT obs_id, {_AMOUNT} AS a, quantity::DOUBLE AS q,
+                  CASE WHEN isnan(weight) THEN NULL ELSE weight END AS w FROM observations),
+s AS (SELECT MIN(a) alo, MAX(a) ahi, MIN(q) qlo, MAX(q) qhi, MIN(w) wlo, MAX(w) whi FROM x)
+SELECT obs_id,
+       CASE WHEN ahi = alo THEN NULL ELSE (a - alo) / (ahi - alo) END AS amount_scaled,
+       CASE WHEN qhi = qlo THEN NULL ELSE (q - qlo) / (qhi - qlo) END AS quantity_scaled,
+       CASE WHEN whi = wlo THEN NULL ELSE (w - wlo) / (whi - wlo) END AS weight_scaled
+FROM x, s
+"""
+
+NA_CELLS_SQL = """
+SELECT c AS "column", SUM(CASE WHEN v = 'NA' THEN 1 ELSE 0 END)::BIGINT AS matches
+FROM (UNPIVOT (SELECT source, breakdown, sector, country, region, period, value_text, unit, note
+               FROM observations) ON COLUMNS(*) INTO NAME c VALUE v)
+GROUP BY c
+UNION ALL
+SELECT c, 0 FROM (VALUES ('source'), ('breakdown'), ('sector'), ('country'), ('region'), ('period'),
+                         ('value_text'), ('unit'), ('note')) t(c)
+WHERE c NOT IN (SELECT c FROM (UNPIVOT (SELECT source, breakdown, sector, country, region, period,
+                                               value_text, unit, note FROM observations)
+                               ON COLUMNS(*) INTO NAME c VALUE v))
+"""
+
+SECTOR_CHOICES_SQL = "SELECT DISTINCT sector FROM observations WHERE sector IS NOT NULL"
+
+MEASURE_RANGES_SQL = f"""
+SELECT 'year' AS "column", MIN(year)::DOUBLE AS min_value, MAX(year)::DOUBLE AS max_value,
+       CASE WHEN MAX(year) > 0 THEN log2(MAX(year)) END AS step FROM observations
+UNION ALL SELECT 'amount', MIN({_AMOUNT}), MAX({_AMOUNT}),
+       CASE WHEN MAX({_AMOUNT}) > 0 THEN log2(MAX({_AMOUNT})) END FROM observations
+UNION ALL SELECT 'quantity', MIN(quantity)::DOUBLE, MAX(quantity)::DOUBLE,
+       CASE WHEN MAX(quantity) > 0 THEN log2(MAX(quantity)) END FROM observations
+UNION ALL SELECT 'weight', MIN(w), MAX(w), CASE WHEN MAX(w) > 0 THEN log2(MAX(w)) END
+       FROM (SELECT CASE WHEN isnan(weight) THEN NULL ELSE weight END AS w FROM observations)
+"""
+
+UNMATCHED_LOCATIONS_SQL = """
+SELECT country AS location, COUNT(*) AS n_rows FROM observations
+WHERE country IS NOT NULL AND country NOT IN (SELECT admin FROM countries)
+  AND country NOT IN (SELECT iso_a3 FROM countries WHERE iso_a3 IS NOT NULL)
+GROUP BY country
+"""
+
+NAME_TO_CODE_SQL = """
+SELECT o.obs_id, o.country, COALESCE(c.code, o.country) AS location
+FROM observations o LEFT JOIN (SELECT admin, MIN(iso_a3) AS code FROM countries GROUP BY admin) c
+  ON o.country = c.admin
+"""
+
+_VALID_POINT = ("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon) "
+                "AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
+
+CELL_DENSITY_SQL = f"""
+SELECT floor(lat)::BIGINT AS cell_lat, floor(lon)::BIGINT AS cell_lon, COUNT(*) AS n,
+       COALESCE(SUM(CASE WHEN isnan(weight) THEN NULL ELSE weight END), 0)::DOUBLE AS weight_sum
+FROM observations WHERE {_VALID_POINT} GROUP BY 1, 2
+"""
+
+SMOOTHED_DENSITY_SQL = f"""
+WITH cells AS ({CELL_DENSITY_SQL}),
+off AS (SELECT * FROM range(-2, 3) a(dlat), range(-2, 3) b(dlon))
+SELECT cell_lat + dlat AS cell_lat, cell_lon + dlon AS cell_lon,
+       SUM(weight_sum * exp(-(dlat * dlat + dlon * dlon) / 2.0)) AS density
+FROM cells, off GROUP BY 1, 2
+"""
+
+MAP_POINTS_SQL = f"""
+WITH v AS (SELECT obs_id, lat, lon, source, CASE WHEN isnan(weight) THEN NULL ELSE weight END AS w
+           FROM observations WHERE {_VALID_POINT})
+SELECT obs_id, lat, lon, source,
+       CASE WHEN w >= 0 AND (SELECT MAX(w) FROM v) > 0 THEN 20 * sqrt(w / (SELECT MAX(w) FROM v)) END AS marker
+FROM v
+"""
+
+SCATTER_POINTS_SQL = f"""
+WITH v AS (SELECT obs_id, {_AMOUNT} AS amount, quantity, source,
+                  CASE WHEN isnan(weight) THEN NULL ELSE weight END AS w
+           FROM observations WHERE {_AMOUNT} IS NOT NULL AND quantity IS NOT NULL)
+SELECT obs_id, amount, quantity, source,
+       CASE WHEN w >= 0 AND (SELECT MAX(w) FROM v) > 0 THEN 20 * sqrt(w / (SELECT MAX(w) FROM v)) END AS marker
+FROM v
+"""
+
+FILTERED_COUNTRY_BARS_SQL = f"""
+SELECT country, SUM(a)::DOUBLE AS total, COALESCE(SUM(CASE WHEN a > 0 THEN a END), 0)::DOUBLE AS positive,
+       COALESCE(SUM(CASE WHEN a < 0 THEN a END), 0)::DOUBLE AS negative, COUNT(*) AS n_rows
+FROM (SELECT country, {_AMOUNT} AS a FROM observations
+      WHERE source IN ('energy_use', 'research_spend') AND {_AMOUNT} BETWEEN 0 AND 10000)
+GROUP BY country
+"""
+
+CHOROPLETH_ROWS_SQL = """
+WITH keys AS (
+  SELECT k, arg_min(iso_a3, ord) AS iso_a3, arg_min(admin, ord) AS admin FROM (
+    SELECT admin AS k, admin, iso_a3, '0' || COALESCE(iso_a3, '') || admin AS ord FROM countries
+    UNION ALL
+    SELECT iso_a3, admin, iso_a3, '1' || iso_a3 || admin FROM countries
+  ) WHERE k IS NOT NULL GROUP BY k)
+SELECT o.obs_id, o.country AS location, keys.iso_a3, keys.admin, o.amount
+FROM observations o JOIN keys ON o.country = keys.k
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT c AS "column", v AS value, COUNT(*) AS count
+FROM (UNPIVOT (SELECT source, breakdown, sector, country, region, period, value_text, unit, note,
+                      obs_id::VARCHAR AS obs_id, year::VARCHAR AS year, quantity::VARCHAR AS quantity,
+                      estimated::VARCHAR AS estimated FROM observations)
+      ON COLUMNS(*) INTO NAME c VALUE v)
+WHERE v IS NOT NULL GROUP BY c, v
+"""
+
+RELATIVE_COUNTS_SQL = f"""
+WITH f AS ({VALUE_COUNTS_SQL})
+SELECT "column", value, count, 100.0 * count / MAX(count) OVER (PARTITION BY "column") AS pct_of_max FROM f
+"""
+
+WEIGHT_BINS_SQL = """
+WITH v AS (SELECT CASE WHEN isnan(weight) THEN NULL ELSE weight END AS x FROM observations),
+s AS (SELECT MIN(x) lo, MAX(x) hi, (MAX(x) - MIN(x)) / 20.0 AS w, COUNT(x) AS n FROM v),
+b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE least(greatest(floor((x - s.lo) / s.w)::INT + 1, 1), 20) END AS bin
+      FROM v, s WHERE x IS NOT NULL)
+SELECT g.bin::INT AS bin, s.lo + (g.bin - 1) * s.w AS bin_lo, s.lo + g.bin * s.w AS bin_hi,
+       (SELECT COUNT(*) FROM b WHERE b.bin = g.bin) AS count
+FROM s, range(1, 21) g(bin) WHERE s.n > 0
+"""
+
+HAZEN_BOX_SQL = f"""
+WITH v AS (SELECT source, {_AMOUNT} AS x FROM observations WHERE {_AMOUNT} IS NOT NULL),
+r AS (SELECT source, x, row_number() OVER (PARTITION BY source ORDER BY x) - 1 AS i,
+             COUNT(*) OVER (PARTITION BY source) AS n FROM v),
+h AS (SELECT source, n, p, least(greatest(p * n - 0.5, 0), n - 1) AS h
+      FROM (SELECT DISTINCT source, n FROM r), (VALUES (0.25), (0.5), (0.75)) t(p)),
+q AS (SELECT h.source, h.n, h.p,
+             lo.x + (h.h - floor(h.h)) * (hi.x - lo.x) AS q
+      FROM h JOIN r lo ON lo.source = h.source AND lo.i = floor(h.h)
+             JOIN r hi ON hi.source = h.source AND hi.i = ceil(h.h)),
+s AS (SELECT source, MAX(n) AS n, MAX(CASE WHEN p = 0.25 THEN q END) AS q1,
+             MAX(CASE WHEN p = 0.5 THEN q END) AS median, MAX(CASE WHEN p = 0.75 THEN q END) AS q3
+      FROM q GROUP BY source)
+SELECT s.source, s.n, s.q1, s.median, s.q3,
+       MIN(CASE WHEN v.x >= s.q1 - 1.5 * (s.q3 - s.q1) THEN v.x END) AS lower_whisker,
+       MAX(CASE WHEN v.x <= s.q3 + 1.5 * (s.q3 - s.q1) THEN v.x END) AS upper_whisker
+FROM s JOIN v ON v.source = s.source
+GROUP BY s.source, s.n, s.q1, s.median, s.q3
+"""
+
+BOX_OUTLIER_ROWS_SQL = f"""
+WITH b AS ({HAZEN_BOX_SQL})
+SELECT o.obs_id, o.source, o.amount FROM observations o JOIN b ON o.source = b.source
+WHERE {_AMOUNT} IS NOT NULL AND (o.amount < b.lower_whisker OR o.amount > b.upper_whisker)
+"""
+
+ORDERED_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY country ASC NULLS LAST, {_AMOUNT} DESC NULLS LAST, obs_id ASC) AS position,
+       obs_id, country, amount
+FROM observations
+"""
+
+PAGE_THREE_SQL = f"""
+SELECT (row_number() OVER (ORDER BY {_AMOUNT} DESC NULLS LAST, obs_id) - 1)::INT AS page_row,
+       obs_id, country, amount, period
+FROM (SELECT * FROM observations
+      WHERE source = 'energy_use' AND {_AMOUNT} > 50 AND regexp_matches(country, 'ia')
+      ORDER BY {_AMOUNT} DESC NULLS LAST, obs_id LIMIT 8 OFFSET 24)
+"""
+
+SOURCE_LINES_SQL = f"""
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY d, obs_id) AS seq, d AS period_date,
+       amount, obs_id
+FROM (SELECT source, {_ISO_PERIOD} AS d, amount, obs_id FROM observations) WHERE d IS NOT NULL
+"""
