@@ -70,3 +70,26 @@ def upload_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     daily = upload_daily_series(load(spark, folder, "upload_lines"))
     out = fc.forecast(daily, "upload_id", "day", "total", INTERVAL, 30)
     return save_table(out, table_path(spark, "upload_series_forecast", folder))
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used as test oracles --------------------
+
+_ISO_DAY = "CASE WHEN regexp_matches(day, '^\\d{4}-\\d{2}-\\d{2}$') THEN TRY_CAST(day AS DATE) END"
+
+DAILY_TOTALS_SQL = f"""
+SELECT series, d AS day, SUM(value) AS total, COUNT(*) AS n_readings
+FROM (SELECT series, {_ISO_DAY} AS d, value FROM readings) WHERE d IS NOT NULL
+GROUP BY series, d
+"""
+
+WEEKLY_DIFFERENCES_SQL = f"""
+SELECT series, day, diff FROM (
+  SELECT series, day, total - LAG(total, 7) OVER (PARTITION BY series ORDER BY day) AS diff,
+         row_number() OVER (PARTITION BY series ORDER BY day) AS rn
+  FROM ({DAILY_TOTALS_SQL})) WHERE rn > 7
+"""
+
+NEXT_DAYS_SQL = f"""
+SELECT series, step::INT AS step, (last + step::INT) AS day
+FROM (SELECT series, MAX(day) AS last FROM ({DAILY_TOTALS_SQL}) GROUP BY series), range(1, 31) r(step)
+"""

@@ -181,3 +181,23 @@ def upload_daily_series(lines: DataFrame) -> DataFrame:
                     parse_decimal(F.col("value")).alias("value")) \
         .where(F.col("day").isNotNull()) \
         .groupBy("upload_id", "day").agg(F.sum("value").alias("total"))
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used as test oracles --------------------
+
+_FIELDS = ("regexp_extract_all(txt, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)")
+_CLEAN_LINES = f"""
+SELECT upload_id, line_no, len({_FIELDS}) AS n_fields FROM (
+  SELECT DISTINCT upload_id, line_no,
+         CASE WHEN line_no = 0 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS txt
+  FROM upload_lines) WHERE txt <> ''
+"""
+
+MALFORMED_LINES_SQL = f"""
+WITH l AS ({_CLEAN_LINES}),
+h AS (SELECT upload_id, n_fields AS n_header FROM l WHERE line_no = 0)
+SELECT l.upload_id, l.line_no, l.n_fields::INT AS n_fields, h.n_header::INT AS n_header,
+       CASE WHEN l.n_fields > h.n_header THEN 'too_many' ELSE 'too_few' END AS reason
+FROM l JOIN h USING (upload_id) WHERE l.line_no > 0 AND l.n_fields <> h.n_header
+"""
