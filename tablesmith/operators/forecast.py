@@ -119,6 +119,18 @@ def _differences(values: np.ndarray, interval: int) -> np.ndarray:
     return d[np.isfinite(d)]
 
 
+def _spread(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition the daily rows by series into a fixed number of partitions.
+
+    Daily tables are small in bytes but each series costs a CPU-bound fit, so
+    adaptive execution must not coalesce them into a few partitions; an
+    explicit partition count is kept as given, and the grouped call that
+    follows reuses this partitioning without another shuffle.
+    """
+    n = max(daily.sparkSession.sparkContext.defaultParallelism * 4, 1)
+    return daily.repartition(n, *[quoted(k) for k in keys])
+
+
 def fit_series(daily: DataFrame, keys: str | Sequence[str], date: str = "day", value: str = "total",
                interval: int = 7, steps: int = 30, order: tuple[int, int] = (7, 1),
                min_differences: int = 60) -> DataFrame:
@@ -151,7 +163,7 @@ def fit_series(daily: DataFrame, keys: str | Sequence[str], date: str = "day", v
                    yhat=[float(v) for v in pred])
         return pd.DataFrame([row])
 
-    return daily.select(*[quoted(k) for k in keys], date, value) \
+    return _spread(daily.select(*[quoted(k) for k in keys], date, value), keys) \
         .groupBy(*[quoted(k) for k in keys]).applyInPandas(fit_one, schema)
 
 
@@ -214,5 +226,5 @@ def backtest(daily: DataFrame, keys: str | Sequence[str], date: str = "day", val
                    mape=float(np.mean(err[nz] / np.abs(actual[nz]))) if nz.any() else None)
         return pd.DataFrame([row])
 
-    return daily.select(*[quoted(k) for k in keys], date, value) \
+    return _spread(daily.select(*[quoted(k) for k in keys], date, value), keys) \
         .groupBy(*[quoted(k) for k in keys]).applyInPandas(score_one, schema)
