@@ -40,18 +40,13 @@ def compare(df: DataFrame, col: str, op: str, value) -> Column:
         raise ValueError(f"unknown operator {op!r}")
     c = _value_col(df, col)
     v = F.lit(value)
-    if kind == "eq":
-        return c == v
+    if kind in ("eq", "lt", "le", "gt", "ge"):
+        # Compare the raw column so Parquet can use the predicate; NaN (missing) is excluded apart.
+        raw = quoted(col)
+        cond = {"eq": raw == v, "lt": raw < v, "le": raw <= v, "gt": raw > v, "ge": raw >= v}[kind]
+        return cond & ~F.isnan(raw) if is_floating(df, col) else cond
     if kind == "ne":
         return ~c.eqNullSafe(v)
-    if kind == "lt":
-        return c < v
-    if kind == "le":
-        return c <= v
-    if kind == "gt":
-        return c > v
-    if kind == "ge":
-        return c >= v
     if kind == "contains":
         return F.coalesce(c.cast("string").rlike(str(value)), F.lit(False))
     return F.coalesce(c.cast("string").startswith(str(value)), F.lit(False))
@@ -130,4 +125,6 @@ def filter_dates(df: DataFrame, col: str, dates: Sequence[str]) -> DataFrame:
 def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Keep rows with ``lo <= value <= hi``; null and NaN are dropped."""
     require_columns(df, [col])
-    return df.where(_value_col(df, col).between(lo, hi))
+    raw = quoted(col)
+    cond = (raw >= F.lit(lo)) & (raw <= F.lit(hi))
+    return df.where(cond & ~F.isnan(raw) if is_floating(df, col) else cond)

@@ -243,10 +243,8 @@ def bubble_chart(spark: SparkSession, folder: str) -> DataFrame:
 def filtered_bar_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Bars per country after the accumulated chart filters (chosen sources, amount range)."""
     obs = observations(spark, folder)
-    kept = filters.filter_all(obs, [
-        F.col("source").isin("energy_use", "research_spend"),
-        nan_to_null(F.col("amount")).between(0, 10000),
-    ])
+    kept = filters.filter_in(obs, "source", ["energy_use", "research_spend"])
+    kept = filters.filter_range(kept, "amount", 0, 10000)
     return charts.bar_data(kept, "country", "amount", with_count=True)
 
 
