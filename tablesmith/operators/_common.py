@@ -57,3 +57,14 @@ def scalar_row(stats: DataFrame) -> Column:
     consuming plan, so no join and no broadcast of the statistics is needed.
     """
     return stats.select(F.struct(*[F.col(c) for c in stats.columns]).alias("s")).scalar()
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows into a fixed number of partitions before CPU-heavy Python work.
+
+    Such inputs are small in bytes, so adaptive execution would coalesce them
+    into a few partitions and leave most cores idle; an explicit partition
+    count is kept as given.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * 4, 1)
+    return df.repartition(n, *[quoted(c) for c in cols]) if cols else df.repartition(n)

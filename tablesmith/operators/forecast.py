@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablesmith._shipping import ship_module
 from tablesmith.functions.text import iso_date, quoted
 from tablesmith.operators import arima
-from tablesmith.operators._common import as_list, require_columns
+from tablesmith.operators._common import as_list, require_columns, spread
 
 ship_module(__name__)
 ship_module(arima.__name__)
@@ -120,15 +120,8 @@ def _differences(values: np.ndarray, interval: int) -> np.ndarray:
 
 
 def _spread(daily: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition the daily rows by series into a fixed number of partitions.
-
-    Daily tables are small in bytes but each series costs a CPU-bound fit, so
-    adaptive execution must not coalesce them into a few partitions; an
-    explicit partition count is kept as given, and the grouped call that
-    follows reuses this partitioning without another shuffle.
-    """
-    n = max(daily.sparkSession.sparkContext.defaultParallelism * 4, 1)
-    return daily.repartition(n, *[quoted(k) for k in keys])
+    """Spread series over a fixed number of partitions; the grouped call reuses this partitioning."""
+    return spread(daily, *keys)
 
 
 def fit_series(daily: DataFrame, keys: str | Sequence[str], date: str = "day", value: str = "total",
