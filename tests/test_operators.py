@@ -27,6 +27,7 @@ def test_lenient_csv_drops_long_rows_and_pads_short_ones(spark):
 
 def test_csv_null_tokens_and_types(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up figures for the test; the header keeps a leading space as uploads do.
     with open(os.path.join(folder, "t.csv"), "w") as f:
         f.write('name, population,flag,share\n"Ljubljana, city",1,true,0.5\nMaribor,NA,false,.\n')
     df = csvsource.read_csv(spark, folder)
