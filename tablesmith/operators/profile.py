@@ -64,21 +64,44 @@ def with_pct_of_max(freq: DataFrame, group: Sequence[str]) -> DataFrame:
         .drop("__top")
 
 
+def _per_column_table(df: DataFrame, cols: list[str], stat, name: str, with_roles: bool) -> DataFrame:
+    """``stat(df, col)`` for each column in one aggregate pass, in long form, with roles.
+
+    Roles come from their own aggregate (the text-date rule); folding those
+    flags into a distinct-count aggregate would evaluate them once per
+    expanded row instead of once per row.
+    """
+    sub = df.select(*[quoted(c) for c in cols])
+    aggs = [stat(sub, c).alias(f"__stat{i}") for i, c in enumerate(cols)]
+    structs = [F.struct(F.lit(c).alias("column"),
+                        F.coalesce(F.col(f"__stat{i}"), F.lit(0)).cast("long").alias(name))
+               for i, c in enumerate(cols)]
+    out = sub.agg(*aggs).select(F.inline(F.array(*structs)))
+    if not with_roles:
+        return out
+    r = roles.infer_roles(sub).select("column", "role")
+    return out.join(F.broadcast(r), "column", "inner").select("column", "role", name)
+
+
+def _normalised(df: DataFrame, col: str) -> Column:
+    """A column with NaN as missing and ``-0.0`` folded into ``0.0`` for floating types."""
+    c = quoted(col)
+    if isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType)):
+        c = nan_to_null(c)
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
 def distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = None,
                     with_roles: bool = True) -> DataFrame:
-    """Each column's role and its number of distinct non-missing values (0 for all-null columns)."""
+    """Each column's role and its number of distinct non-missing values (0 for all-null columns).
+
+    One pass: Spark plans the distinct counts of all columns as one expanded
+    aggregation on typed values, with the role flags in the same aggregate.
+    """
     cols = as_list(cols) or list(df.columns)
-    spark = df.sparkSession
-    counted = unpivot_cells(df, cols).distinct().groupBy("column").agg(
-        F.count(F.lit(1)).alias("distinct_values"))
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, __pos int")
-    out = F.broadcast(names).join(counted, "column", "left") \
-        .withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)).cast("long"))
-    if with_roles:
-        r = roles.infer_roles(df.select(*[quoted(c) for c in cols]))
-        out = out.join(F.broadcast(r.select("column", "role")), "column", "left")
-        return out.select("column", "role", "distinct_values")
-    return out.select("column", "distinct_values")
+    return _per_column_table(df, cols, lambda d, c: F.count_distinct(_normalised(d, c)),
+                             "distinct_values", with_roles)
 
 
 def approx_distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = None,
@@ -88,17 +111,11 @@ def approx_distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = Non
     Every partition builds a fixed-size sketch per column (``2**lg_k`` buckets,
     relative error about ``1.04 / sqrt(2**lg_k)``, 0.8% at the default), and
     the sketches merge in the final aggregate, so memory stays constant
-    however large the table is.
+    however large the table is.  Roles come from the same pass.
     """
     cols = as_list(cols) or list(df.columns)
-    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(value_text(df, c), lg_k)).alias(f"d{i}")
-                   for i, c in enumerate(cols)])
-    long_form = est.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("approx_distinct"))
-        for i, c in enumerate(cols)])))
-    r = roles.infer_roles(df.select(*[quoted(c) for c in cols]))
-    return long_form.join(F.broadcast(r.select("column", "role")), "column", "left") \
-        .select("column", "role", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("long").alias("approx_distinct"))
+    stat = lambda d, c: F.hll_sketch_estimate(F.hll_sketch_agg(value_text(d, c), lg_k))
+    return _per_column_table(df, cols, stat, "approx_distinct", True)
 
 
 def approx_top_values(df: DataFrame, cols: str | Sequence[str] | None = None, k: int = 10,

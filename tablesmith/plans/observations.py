@@ -42,9 +42,16 @@ def clean_observations(obs: DataFrame) -> DataFrame:
 
 
 def observation_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the working table and save the cleaned copy, replacing the previous one."""
+    """Clean the working table and save the cleaned copy, replacing the previous one.
+
+    The new columns carry their roles in the saved schema's metadata, and the
+    role table of the cleaned copy is saved beside it.
+    """
     cleaned = clean_observations(observations(spark, folder))
-    return save_table(cleaned, table_path(spark, "observations_clean", folder))
+    path = table_path(spark, "observations_clean", folder)
+    saved = save_table(cleaned, path)
+    save_table(roles.infer_roles(saved), path + "_roles")
+    return saved
 
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:

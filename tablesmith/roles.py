@@ -67,49 +67,49 @@ def _is_text(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.StringType, T.CharType, T.VarcharType))
 
 
-def infer_roles(df: DataFrame, use_metadata: bool = True) -> DataFrame:
-    """One row per column of ``df``: ``column``, ``role`` and ``geo``.
+def role_aggregates(df: DataFrame, use_metadata: bool = True) -> tuple[list[Column], dict]:
+    """Aggregates that decide the value rule, and per column its ``(role, geo)`` expressions.
 
-    The value rule for text columns is decided by a single aggregate over all
-    text columns, so the whole table is scanned once and only one row of flags
-    reaches the next step; the result stays a lazy DataFrame.
+    The role expressions refer to the aggregates' output columns, so callers
+    can compute roles and other per-column statistics in one pass.
     """
-    spark = df.sparkSession
     decided: dict[str, tuple[str, str | None]] = {}
-    text_cols: list[str] = []
-    for f in df.schema.fields:
+    aggs: list[Column] = []
+    exprs: dict[str, tuple[Column, Column]] = {}
+    for i, f in enumerate(df.schema.fields):
         if use_metadata and _declared(f):
             decided[f.name] = _declared(f)
-            continue
-        geo = geo_of_name(f.name)
-        if geo:
-            decided[f.name] = (DIMENSION, geo)
+        elif geo_of_name(f.name):
+            decided[f.name] = (DIMENSION, geo_of_name(f.name))
         elif isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
             decided[f.name] = (DATE, None)
         elif _is_text(f):
-            text_cols.append(f.name)
+            flag = f"__datelike{i}"
+            aggs.append(F.coalesce(F.bool_and(quoted(f.name).rlike(DATE_LIKE_PATTERN)),
+                                   F.lit(False)).alias(flag))
+            exprs[f.name] = (F.when(F.col(flag), F.lit(DATE)).otherwise(F.lit(DIMENSION)),
+                             F.lit(None).cast("string"))
+            continue
         else:
             decided[f.name] = (MEASURE, None)
+        role, geo = decided[f.name]
+        exprs[f.name] = (F.lit(role), F.lit(geo).cast("string"))
+    return aggs, exprs
 
-    if not text_cols:
-        return spark.createDataFrame(
-            [(f.name, *decided[f.name]) for f in df.schema.fields], ROLES_SCHEMA
-        )
-
-    flags = df.agg(*[
-        F.coalesce(F.bool_and(quoted(c).rlike(DATE_LIKE_PATTERN)), F.lit(False)).alias(f"f{i}")
-        for i, c in enumerate(text_cols)
-    ])
-    flag_of = {c: F.col(f"f{i}") for i, c in enumerate(text_cols)}
-    structs = []
-    for f in df.schema.fields:
-        if f.name in decided:
-            role, geo = F.lit(decided[f.name][0]), F.lit(decided[f.name][1]).cast("string")
-        else:
-            role = F.when(flag_of[f.name], F.lit(DATE)).otherwise(F.lit(DIMENSION))
-            geo = F.lit(None).cast("string")
-        structs.append(F.struct(F.lit(f.name).alias("column"), role.alias("role"), geo.alias("geo")))
-    return flags.select(F.inline(F.array(*structs)))
+
+def infer_roles(df: DataFrame, use_metadata: bool = True) -> DataFrame:
+    """One row per column of ``df``: ``column``, ``role`` and ``geo``.
+
+    The value rule for text columns is decided by a single aggregate over all
+    text columns, so the whole table is scanned once and only one row of flags
+    reaches the next step; the result stays a lazy DataFrame.
+    """
+    aggs, exprs = role_aggregates(df, use_metadata)
+    structs = [F.struct(F.lit(name).alias("column"), role.alias("role"), geo.alias("geo"))
+               for name, (role, geo) in exprs.items()]
+    if not aggs:
+        return df.sparkSession.range(1).select(F.inline(F.array(*structs)))
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
 def declared_roles(df: DataFrame) -> dict[str, str]:
