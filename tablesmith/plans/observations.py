@@ -582,3 +582,24 @@ SELECT source, row_number() OVER (PARTITION BY source ORDER BY d, obs_id) AS seq
        amount, obs_id
 FROM (SELECT source, {_ISO_PERIOD} AS d, amount, obs_id FROM observations) WHERE d IS NOT NULL
 """
+
+COLUMN_DISTINCT_SQL = """
+SELECT 'obs_id' AS "column", COUNT(DISTINCT obs_id) AS distinct_values FROM observations
+UNION ALL SELECT 'source' AS "column", COUNT(DISTINCT source) AS distinct_values FROM observations
+UNION ALL SELECT 'breakdown' AS "column", COUNT(DISTINCT breakdown) AS distinct_values FROM observations
+UNION ALL SELECT 'sector' AS "column", COUNT(DISTINCT sector) AS distinct_values FROM observations
+UNION ALL SELECT 'country' AS "column", COUNT(DISTINCT country) AS distinct_values FROM observations
+UNION ALL SELECT 'region' AS "column", COUNT(DISTINCT region) AS distinct_values FROM observations
+UNION ALL SELECT 'year' AS "column", COUNT(DISTINCT year) AS distinct_values FROM observations
+UNION ALL SELECT 'period' AS "column", COUNT(DISTINCT period) AS distinct_values FROM observations
+UNION ALL SELECT 'value_text' AS "column", COUNT(DISTINCT value_text) AS distinct_values FROM observations
+UNION ALL SELECT 'amount' AS "column", COUNT(DISTINCT CASE WHEN isnan(amount) THEN NULL WHEN amount = 0 THEN 0.0 ELSE amount END) AS distinct_values FROM observations
+UNION ALL SELECT 'quantity' AS "column", COUNT(DISTINCT quantity) AS distinct_values FROM observations
+UNION ALL SELECT 'unit' AS "column", COUNT(DISTINCT unit) AS distinct_values FROM observations
+UNION ALL SELECT 'lat' AS "column", COUNT(DISTINCT CASE WHEN isnan(lat) THEN NULL WHEN lat = 0 THEN 0.0 ELSE lat END) AS distinct_values FROM observations
+UNION ALL SELECT 'lon' AS "column", COUNT(DISTINCT CASE WHEN isnan(lon) THEN NULL WHEN lon = 0 THEN 0.0 ELSE lon END) AS distinct_values FROM observations
+UNION ALL SELECT 'weight' AS "column", COUNT(DISTINCT CASE WHEN isnan(weight) THEN NULL WHEN weight = 0 THEN 0.0 ELSE weight END) AS distinct_values FROM observations
+UNION ALL SELECT 'estimated' AS "column", COUNT(DISTINCT estimated) AS distinct_values FROM observations
+UNION ALL SELECT 'note' AS "column", COUNT(DISTINCT note) AS distinct_values FROM observations
+UNION ALL SELECT 'loaded_at' AS "column", COUNT(DISTINCT loaded_at) AS distinct_values FROM observations
+"""

@@ -201,3 +201,25 @@ SELECT l.upload_id, l.line_no, l.n_fields::INT AS n_fields, h.n_header::INT AS n
        CASE WHEN l.n_fields > h.n_header THEN 'too_many' ELSE 'too_few' END AS reason
 FROM l JOIN h USING (upload_id) WHERE l.line_no > 0 AND l.n_fields <> h.n_header
 """
+
+_NULL_TOKENS_SQL = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+                    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
+
+CELL_TABLE_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT upload_id, line_no,
+         CASE WHEN line_no = 0 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS txt
+  FROM upload_lines),
+f AS (
+  SELECT upload_id, line_no,
+         list_transform({_FIELDS}, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                             THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields
+  FROM t WHERE txt <> ''),
+h AS (SELECT upload_id, fields AS header FROM f WHERE line_no = 0),
+d AS (SELECT f.upload_id, f.line_no, f.fields, h.header FROM f JOIN h USING (upload_id)
+      WHERE f.line_no > 0 AND len(f.fields) <= len(h.header))
+SELECT upload_id, line_no, (i - 1)::INT AS col_pos, header[i] AS col_name,
+       CASE WHEN fields[i] IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE fields[i] END AS value
+FROM d, LATERAL (SELECT unnest(range(1, len(d.header) + 1)) AS i)
+"""

@@ -44,9 +44,10 @@ CASES = [
     (obs.sort_rows, obs.ORDERED_ROWS_SQL),
     (obs.browse_page, obs.PAGE_THREE_SQL),
     (obs.amount_line, obs.SOURCE_LINES_SQL),
+    (lambda spark, folder: obs.column_distinct_counts(spark, folder).drop("role"), obs.COLUMN_DISTINCT_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "column_distinct_counts" for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)

@@ -12,6 +12,7 @@ CASES = [
     (series.seasonal_difference, series.WEEKLY_DIFFERENCES_SQL),
     (series.future_dates, series.NEXT_DAYS_SQL),
     (uploads.upload_malformed_lines, uploads.MALFORMED_LINES_SQL),
+    (uploads.upload_cells, uploads.CELL_TABLE_SQL),
 ]
 
 
