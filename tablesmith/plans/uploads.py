@@ -223,3 +223,57 @@ SELECT upload_id, line_no, (i - 1)::INT AS col_pos, header[i] AS col_name,
        CASE WHEN fields[i] IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE fields[i] END AS value
 FROM d, LATERAL (SELECT unnest(range(1, len(d.header) + 1)) AS i)
 """
+
+_INT_RE = "'^[+-]?\\d+$'"
+_DEC_RE = "'^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$'"
+
+COLUMN_TYPES_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL})
+SELECT upload_id, col_pos, col_name, COUNT(value) AS non_null,
+       CASE WHEN COUNT(value) = 0 THEN 'double'
+            WHEN bool_and(regexp_matches(trim(value), {_INT_RE})) THEN 'long'
+            WHEN bool_and(regexp_matches(trim(value), {_DEC_RE})) THEN 'double'
+            WHEN bool_and(value IN ('True', 'False', 'TRUE', 'FALSE', 'true', 'false')) THEN 'boolean'
+            ELSE 'string' END AS inferred_type
+FROM c GROUP BY upload_id, col_pos, col_name
+"""
+
+COLUMN_ROLES_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL}),
+t AS ({COLUMN_TYPES_SQL}),
+dl AS (SELECT upload_id, col_pos, bool_and(regexp_matches(value, '^\\d{{1,4}}-\\d{{1,2}}-\\d{{1,4}}$')) AS datelike
+       FROM c GROUP BY upload_id, col_pos)
+SELECT t.upload_id, t.col_pos, t.col_name,
+       CASE WHEN lower(col_name) IN ('longitude', 'long', 'lon', 'latitude', 'lat') THEN 'dimension'
+            WHEN inferred_type = 'string' AND non_null > 0 AND datelike THEN 'date'
+            WHEN inferred_type = 'string' THEN 'dimension' ELSE 'measure' END AS role,
+       CASE WHEN lower(col_name) IN ('longitude', 'long', 'lon') THEN 'longitude'
+            WHEN lower(col_name) IN ('latitude', 'lat') THEN 'latitude' END AS geo
+FROM t JOIN dl USING (upload_id, col_pos)
+"""
+
+UPLOAD_VALUE_COUNTS_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL}),
+f AS (SELECT upload_id, col_pos, col_name, value, COUNT(*) AS count FROM c WHERE value IS NOT NULL
+      GROUP BY upload_id, col_pos, col_name, value)
+SELECT upload_id, col_pos, col_name, value, count,
+       100.0 * count / MAX(count) OVER (PARTITION BY upload_id, col_pos) AS pct_of_max FROM f
+"""
+
+SPENDING_YEAR_TOTALS_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL}),
+heads AS (SELECT upload_id FROM c GROUP BY upload_id
+          HAVING list_sort(list(DISTINCT col_pos || ':' || col_name)) =
+                 ['0:Table', '1:Breakdown', '2:Secondary_Breakdown', '3:Year', '4:Value', '5:Unit']),
+rows AS (SELECT upload_id, line_no,
+                MAX(CASE WHEN col_pos = 0 THEN value END) AS table_name,
+                MAX(CASE WHEN col_pos = 3 THEN value END) AS year_text,
+                MAX(CASE WHEN col_pos = 4 THEN value END) AS value_text
+         FROM c WHERE upload_id IN (SELECT upload_id FROM heads) GROUP BY upload_id, line_no),
+typed AS (SELECT table_name,
+                 CASE WHEN regexp_matches(year_text, {_INT_RE}) THEN TRY_CAST(year_text AS BIGINT) END AS year,
+                 CASE WHEN regexp_matches(trim(value_text), {_DEC_RE}) THEN TRY_CAST(trim(value_text) AS DOUBLE) END AS v
+          FROM rows)
+SELECT table_name, year::VARCHAR AS year_label, COALESCE(SUM(v), 0)::DOUBLE AS sum_value, COUNT(v) AS count_value
+FROM typed WHERE year IS NOT NULL AND table_name IS NOT NULL GROUP BY 1, 2
+"""

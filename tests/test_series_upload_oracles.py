@@ -13,6 +13,10 @@ CASES = [
     (series.future_dates, series.NEXT_DAYS_SQL),
     (uploads.upload_malformed_lines, uploads.MALFORMED_LINES_SQL),
     (uploads.upload_cells, uploads.CELL_TABLE_SQL),
+    (uploads.upload_schema_inference, uploads.COLUMN_TYPES_SQL),
+    (uploads.upload_column_roles, uploads.COLUMN_ROLES_SQL),
+    (uploads.upload_value_frequencies, uploads.UPLOAD_VALUE_COUNTS_SQL),
+    (uploads.spending_totals_by_year, uploads.SPENDING_YEAR_TOTALS_SQL),
 ]
 
 
