@@ -119,21 +119,38 @@ def approx_distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = Non
 
 
 def approx_top_values(df: DataFrame, cols: str | Sequence[str] | None = None, k: int = 10,
-                      min_share: float = 0.001) -> DataFrame:
-    """Up to ``k`` frequent values per column with their counts.
-
-    Values holding at most ``min_share`` of the rows are discarded before
-    ranking, so each column keeps at most ``1 / min_share`` candidates and the
-    ranking window is bounded however many distinct values a column has.  A
-    value is only missed when its count is within ``min_share`` of the rows
-    of the k-th count, and counts are exact.
+                      min_share: float = 0.0005, sample_rows: int = 2_000_000,
+                      seed: int = 17) -> DataFrame:
+    """Up to ``k`` frequent values per column, with exact counts, without counting every value.
+
+    1. A uniform sample of about ``sample_rows`` rows proposes candidates: the
+       values holding more than ``min_share`` of the sampled cells of their
+       column (at most ``1 / min_share`` per column, so the candidate table has
+       a proven size bound and is broadcast).
+    2. One scan counts the candidates exactly, by a broadcast join and
+       map-side partial counts; nothing else is shuffled.
+    3. The ``k`` candidates with the highest counts are reported per column.
+
+    A value whose share of the rows exceeds ``min_share`` by a margin is a
+    candidate with overwhelming probability, so every value that beats the
+    k-th count by more than that margin is reported, with its true count.
     """
     cols = as_list(cols) or [c for c in df.columns if isinstance(df.schema[c].dataType, T.StringType)]
-    n_rows = df.select(F.count(F.lit(1)).alias("n")).scalar()
-    freq = value_frequencies(df, cols).where(F.col("count") > n_rows * F.lit(min_share))
-    w = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value"))
-    return freq.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k) \
-        .select("column", "value", F.col("count").alias("approx_count"))
+    n_rows = df.count()
+    if n_rows == 0:
+        return df.sparkSession.createDataFrame([], "column string, value string, approx_count long")
+    fraction = min(1.0, sample_rows / n_rows)
+    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
+    sampled = value_frequencies(sample, cols)
+    per_column = sampled.groupBy("column").agg(F.sum("count").alias("__cells"))
+    candidates = sampled.join(F.broadcast(per_column), "column") \
+        .where(F.col("count") > F.col("__cells") * F.lit(min_share)) \
+        .select("column", "value")
+    exact = unpivot_cells(df, cols).join(F.broadcast(candidates), ["column", "value"], "left_semi") \
+        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("approx_count"))
+    # At most 1 / min_share candidates per column, so this window is bounded.
+    w = Window.partitionBy("column").orderBy(F.col("approx_count").desc(), F.col("value"))
+    return exact.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
