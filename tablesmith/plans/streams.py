@@ -22,7 +22,8 @@ def _path(folder: str, name: str) -> str:
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_uploads(spark, _path(folder, "upload_lines"), table_path(spark, "stream_upload_ingest", folder))
+    out = table_path(spark, "stream_upload_ingest", folder, "pending-set layout")
+    return ingest_uploads(spark, _path(folder, "upload_lines"), out)
 
 
 def stream_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
