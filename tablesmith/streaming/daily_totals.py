@@ -44,7 +44,9 @@ def prefix_max_before(df: DataFrame, order: list, value: str, name: str) -> Data
 
 
 def totals_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, max_late_days: int) -> None:
-    latest_log = read_batches(spark, f"{out}/latest", LATEST_SCHEMA, upto=batch_id - 1)
+    # Each batch saves the latest day so far, so only the previous batch's value is read.
+    latest_log = read_batches(spark, f"{out}/latest", LATEST_SCHEMA, upto=batch_id - 1) \
+        .where(F.col("batch_id") == batch_id - 1)
     carried = latest_log.agg(F.max("latest").alias("m")).scalar()
     valid = batch.select("reading_id", "recorded_at", "series", iso_date(F.col("day")).alias("day"), "value") \
         .where(F.col("day").isNotNull())
