@@ -53,8 +53,16 @@ def pie_data(df: DataFrame, dim: str, measure: str) -> DataFrame:
 
 
 def _bin_of(x: Column, lo: Column, width: Column, bins: int) -> Column:
+    """Bin k holds ``lo + (k-1) * width <= x < lo + k * width``, decided on those very edges.
+
+    The quotient can land one bin off when ``x`` sits on an edge, so it is
+    checked against the computed edges; values at the maximum go to the last bin.
+    """
     raw = F.floor(F.try_divide(x - lo, width)).cast("int") + 1
-    return F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
+    fixed = (F.when(x < lo + (raw - 1) * width, raw - 1)
+             .when(x >= lo + raw * width, raw + 1)
+             .otherwise(raw))
+    return F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
 
 
 def histogram(df: DataFrame, measure: str, bins: int = 20) -> DataFrame:

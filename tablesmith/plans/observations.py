@@ -530,8 +530,10 @@ SELECT "column", value, count, 100.0 * count / MAX(count) OVER (PARTITION BY "co
 WEIGHT_BINS_SQL = """
 WITH v AS (SELECT CASE WHEN isnan(weight) THEN NULL ELSE weight END AS x FROM observations),
 s AS (SELECT MIN(x) lo, MAX(x) hi, (MAX(x) - MIN(x)) / 20.0 AS w, COUNT(x) AS n FROM v),
-b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE least(greatest(floor((x - s.lo) / s.w)::INT + 1, 1), 20) END AS bin
-      FROM v, s WHERE x IS NOT NULL)
+r AS (SELECT x, floor((x - s.lo) / s.w)::INT + 1 AS raw, s.lo, s.w FROM v, s WHERE x IS NOT NULL AND s.w > 0),
+b AS (SELECT least(greatest(CASE WHEN x < lo + (raw - 1) * w THEN raw - 1
+                                 WHEN x >= lo + raw * w THEN raw + 1 ELSE raw END, 1), 20) AS bin FROM r
+      UNION ALL SELECT 1 FROM v, s WHERE x IS NOT NULL AND s.w = 0)
 SELECT g.bin::INT AS bin, s.lo + (g.bin - 1) * s.w AS bin_lo, s.lo + g.bin * s.w AS bin_hi,
        (SELECT COUNT(*) FROM b WHERE b.bin = g.bin) AS count
 FROM s, range(1, 21) g(bin) WHERE s.n > 0
