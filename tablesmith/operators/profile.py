@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tablesmith import roles
 from tablesmith.functions.text import nan_to_null, quoted
-from tablesmith.operators._common import as_list, is_floating, require_columns, scalar_row
+from tablesmith.operators._common import as_list, require_columns, scalar_row
 
 
 def value_text(df: DataFrame, col: str) -> Column:

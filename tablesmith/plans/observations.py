@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith import roles
-from tablesmith.functions.text import iso_date, nan_to_null, parse_decimal, parse_period
+from tablesmith.functions.text import nan_to_null, parse_decimal, parse_period
 from tablesmith.operators import aggregates, charts, columns, filters, geo, missing, ordering, profile
 from tablesmith.storage import save_table, table_path
 from tablesmith.tables import load

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime
-import math
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablesmith import roles
