@@ -169,14 +169,18 @@ def predicted_differences(fits: DataFrame, keys: str | Sequence[str]) -> DataFra
 
 def forecast(daily: DataFrame, keys: str | Sequence[str], date: str = "day", value: str = "total",
              interval: int = 7, steps: int = 30, order: tuple[int, int] = (7, 1),
-             min_differences: int = 60) -> DataFrame:
+             min_differences: int = 60, fill_gaps: bool = False) -> DataFrame:
     """History and forecast as two labelled series: ``keys..., kind, day, value``.
 
     History rows are the daily values.  Series with enough differences also
     get ``steps`` forecast rows on the days after their last day, each the
-    predicted difference plus the value ``interval`` rows earlier.
+    predicted difference plus the value ``interval`` rows earlier.  Lags count
+    rows; ``fill_gaps`` first adds the missing days with 0 so that they count
+    calendar days.
     """
     keys = as_list(keys)
+    if fill_gaps:
+        daily = fill_missing_days(daily, keys, date, value, 0.0)
     kcols = [quoted(k) for k in keys]
     history = daily.select(*kcols, F.lit(HISTORY).alias("kind"), F.col(date).alias("day"),
                            quoted(value).cast("double").alias("value"))

@@ -61,8 +61,7 @@ def observation_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
                        nan_to_null(F.col("amount")).alias("amount")) \
         .where(F.col("day").isNotNull()) \
         .groupBy("source", "day").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"))
-    daily = fc.fill_missing_days(daily, "source", "day", "total", 0.0)
-    return fc.forecast(daily, "source", "day", "total", INTERVAL, 14)
+    return fc.forecast(daily, "source", "day", "total", INTERVAL, 14, fill_gaps=True)
 
 
 def upload_series_forecast(spark: SparkSession, folder: str) -> DataFrame:

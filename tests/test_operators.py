@@ -191,3 +191,34 @@ def test_empty_frames_and_odd_names(spark):
     df = spark.createDataFrame([("x", None), (None, None)], "`a.b` string, `c d` double")
     got = {r["column"]: r.distinct_values for r in profile.distinct_counts(df).collect()}
     assert got == {"a.b": 1, "c d": 0}
+
+
+def test_drop_and_rename_check_names(spark):
+    df = spark.createDataFrame([(1, "x")], "`a.b` long, c string")
+    assert columns.drop_column(df, "a.b").columns == ["c"]
+    assert columns.rename_column(df, "c", "d").columns == ["a.b", "d"]
+    for bad in (lambda: columns.drop_column(df, "zz"), lambda: columns.rename_column(df, "c", "a.b")):
+        try:
+            bad()
+        except ValueError:
+            continue
+        raise AssertionError("expected a ValueError")
+
+
+def test_casts_between_text_and_numbers(spark):
+    df = spark.createDataFrame([(" 12", "1.5", 3), ("-4", None, None)], "i string, d string, m long")
+    out = columns.cast_to_number(df, ["i", "d"])
+    assert dict(out.dtypes)["i"] == "bigint" and dict(out.dtypes)["d"] == "double"
+    assert [tuple(r)[:2] for r in out.collect()] == [(12, 1.5), (-4, None)]
+    text = columns.cast_to_string(df, ["m"])
+    assert [r.m for r in text.collect()] == ["3", None]
+    assert text.schema["m"].metadata["role"] == "dimension"
+    bad = spark.createDataFrame([("12",), ("C",)], "v string")
+    assert [r.v for r in columns.cast_to_number(bad, ["v"], errors="null").collect()] == [12.0, None]
+
+
+def test_fill_gaps_counts_calendar_days(spark):
+    rows = [("s", datetime.date(2024, 1, 1), 1.0), ("s", datetime.date(2024, 1, 3), 3.0)]
+    df = spark.createDataFrame(rows, "k string, day date, total double")
+    filled = forecast.fill_missing_days(df, "k").orderBy("day").collect()
+    assert [(r.day.day, r.total) for r in filled] == [(1, 1.0), (2, 0.0), (3, 3.0)]
