@@ -605,3 +605,44 @@ UNION ALL SELECT 'estimated' AS "column", COUNT(DISTINCT estimated) AS distinct_
 UNION ALL SELECT 'note' AS "column", COUNT(DISTINCT note) AS distinct_values FROM observations
 UNION ALL SELECT 'loaded_at' AS "column", COUNT(DISTINCT loaded_at) AS distinct_values FROM observations
 """
+
+_PERIOD_PARTS = """
+  CASE WHEN regexp_matches(p, '^\\d{4}[-/. ]\\d{1,2}[-/. ]\\d{1,2}$')
+       THEN TRY_CAST(regexp_extract(p, '^(\\d{4})[-/. ](\\d{1,2})[-/. ](\\d{1,2})$', 1) || '-' ||
+                     lpad(regexp_extract(p, '^(\\d{4})[-/. ](\\d{1,2})[-/. ](\\d{1,2})$', 2), 2, '0') || '-' ||
+                     lpad(regexp_extract(p, '^(\\d{4})[-/. ](\\d{1,2})[-/. ](\\d{1,2})$', 3), 2, '0') AS DATE)
+       WHEN regexp_matches(p, '^\\d{1,2}[-/. ]\\d{1,2}[-/. ](\\d{2}|\\d{4})$')
+       THEN TRY_CAST(lpad((CASE WHEN length(regexp_extract(p, '(\\d+)$', 1)) = 2
+                           THEN CASE WHEN regexp_extract(p, '(\\d+)$', 1)::INT < 69
+                                     THEN 2000 + regexp_extract(p, '(\\d+)$', 1)::INT
+                                     ELSE 1900 + regexp_extract(p, '(\\d+)$', 1)::INT END
+                           ELSE regexp_extract(p, '(\\d+)$', 1)::INT END)::VARCHAR, 4, '0') || '-' ||
+                     lpad(regexp_extract(p, '^\\d{1,2}[-/. ](\\d{1,2})', 1), 2, '0') || '-' ||
+                     lpad(regexp_extract(p, '^(\\d{1,2})', 1), 2, '0') AS DATE)
+  END"""
+
+PERIOD_DATES_SQL = f"""
+SELECT obs_id, period, {_PERIOD_PARTS} AS period_date
+FROM (SELECT obs_id, period, trim(period) AS p FROM observations)
+"""
+
+CLEANED_ROWS_SQL = f"""
+SELECT obs_id, source, country, region, {_PERIOD_PARTS} AS period_date, year::VARCHAR AS year_label,
+       CASE WHEN regexp_matches(trim(value_text), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+            THEN TRY_CAST(trim(value_text) AS DOUBLE) END AS value_number,
+       COALESCE({_AMOUNT}, (SELECT AVG({_AMOUNT}) FROM observations)) AS amount, quantity, unit
+FROM (SELECT *, trim(period) AS p FROM observations)
+"""
+
+COUNTRY_BUBBLES_SQL = f"""
+WITH keys AS (
+  SELECT k, arg_min(iso_a3, ord) AS iso_a3 FROM (
+    SELECT admin AS k, iso_a3, '0' || COALESCE(iso_a3, '') || admin AS ord FROM countries
+    UNION ALL SELECT iso_a3, iso_a3, '1' || iso_a3 || admin FROM countries) WHERE k IS NOT NULL GROUP BY k),
+m AS (SELECT o.obs_id, keys.iso_a3, o.source, o.amount, {_AMOUNT} AS a FROM observations o JOIN keys ON o.country = keys.k)
+SELECT obs_id, iso_a3, source, amount,
+       CASE WHEN a >= 0 AND (SELECT MAX(a) FROM m) > 0 THEN 20 * sqrt(a / (SELECT MAX(a) FROM m)) END AS marker
+FROM m
+"""
+
+COORDINATES_SQL = "SELECT obs_id, lat AS latitude, lon AS longitude FROM observations"

@@ -277,3 +277,49 @@ typed AS (SELECT table_name,
 SELECT table_name, year::VARCHAR AS year_label, COALESCE(SUM(v), 0)::DOUBLE AS sum_value, COUNT(v) AS count_value
 FROM typed WHERE year IS NOT NULL AND table_name IS NOT NULL GROUP BY 1, 2
 """
+
+POINT_CELLS_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL}),
+heads AS (SELECT upload_id FROM c GROUP BY upload_id
+          HAVING list_sort(list(DISTINCT col_pos || ':' || col_name)) = ['0:label', '1:lat', '2:lon', '3:weight']),
+p AS (SELECT upload_id, line_no,
+             MAX(CASE WHEN col_pos = 1 AND regexp_matches(trim(value), {_DEC_RE}) THEN TRY_CAST(trim(value) AS DOUBLE) END) AS lat,
+             MAX(CASE WHEN col_pos = 2 AND regexp_matches(trim(value), {_DEC_RE}) THEN TRY_CAST(trim(value) AS DOUBLE) END) AS lon,
+             MAX(CASE WHEN col_pos = 3 AND regexp_matches(trim(value), {_DEC_RE}) THEN TRY_CAST(trim(value) AS DOUBLE) END) AS w
+      FROM c WHERE upload_id IN (SELECT upload_id FROM heads) GROUP BY upload_id, line_no)
+SELECT floor(lat)::BIGINT AS cell_lat, floor(lon)::BIGINT AS cell_lon, COUNT(*) AS n,
+       COALESCE(SUM(w), 0)::DOUBLE AS weight_sum
+FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+GROUP BY 1, 2
+"""
+
+UPLOAD_PROFILE_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL}),
+r AS ({COLUMN_ROLES_SQL}),
+d AS (SELECT upload_id, col_pos, COUNT(DISTINCT value) AS distinct_values FROM c GROUP BY upload_id, col_pos),
+n AS (SELECT upload_id, COUNT(DISTINCT line_no) AS rows FROM c GROUP BY upload_id)
+SELECT r.upload_id, r.col_pos, r.col_name, r.role, d.distinct_values, n.rows
+FROM r JOIN d USING (upload_id, col_pos) JOIN n USING (upload_id)
+"""
+
+REGION_NAMES_SQL = """
+SELECT region_id, country_id, CASE WHEN p.key = 'name' THEN 'native' ELSE substr(p.key, 6) END AS lang,
+       p.value AS name
+FROM (SELECT region_id, country_id, unnest(props) AS p FROM regions)
+WHERE (p.key = 'name' OR starts_with(p.key, 'name:')) AND p.value IS NOT NULL AND p.value <> ''
+"""
+
+POPULATION_TOTALS_SQL = f"""
+WITH c AS ({CELL_TABLE_SQL}),
+heads AS (SELECT upload_id FROM c GROUP BY upload_id
+          HAVING list_sort(list(DISTINCT col_pos || ':' || col_name)) = ['0:region', '1:municipality', '2: population']),
+p AS (SELECT upload_id, line_no, MAX(CASE WHEN col_pos = 0 THEN value END) AS region,
+             MAX(CASE WHEN col_pos = 1 THEN value END) AS municipality,
+             MAX(CASE WHEN col_pos = 2 AND regexp_matches(trim(value), {_INT_RE}) THEN TRY_CAST(trim(value) AS BIGINT) END) AS pop
+      FROM c WHERE upload_id IN (SELECT upload_id FROM heads) GROUP BY upload_id, line_no),
+names AS ({REGION_NAMES_SQL}),
+ids AS (SELECT name, MIN(region_id) AS region_id FROM names GROUP BY name)
+SELECT p.region, ids.region_id, COALESCE(SUM(pop), 0)::BIGINT AS population,
+       COUNT(DISTINCT municipality) AS municipalities
+FROM p LEFT JOIN ids ON p.region = ids.name WHERE p.region IS NOT NULL GROUP BY p.region, ids.region_id
+"""

@@ -44,6 +44,10 @@ CASES = [
     (obs.sort_rows, obs.ORDERED_ROWS_SQL),
     (obs.browse_page, obs.PAGE_THREE_SQL),
     (obs.amount_line, obs.SOURCE_LINES_SQL),
+    (obs.period_to_date, obs.PERIOD_DATES_SQL),
+    (obs.observation_cleaning, obs.CLEANED_ROWS_SQL),
+    (obs.bubble_map, obs.COUNTRY_BUBBLES_SQL),
+    (obs.mark_coordinates, obs.COORDINATES_SQL),
     (lambda spark, folder: obs.column_distinct_counts(spark, folder).drop("role"), obs.COLUMN_DISTINCT_SQL),
 ]
 

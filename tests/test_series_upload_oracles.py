@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablesmith.plans import series, uploads
+from tablesmith.plans import gazetteer, series, uploads
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (uploads.upload_column_roles, uploads.COLUMN_ROLES_SQL),
     (uploads.upload_value_frequencies, uploads.UPLOAD_VALUE_COUNTS_SQL),
     (uploads.spending_totals_by_year, uploads.SPENDING_YEAR_TOTALS_SQL),
+    (uploads.upload_points_density, uploads.POINT_CELLS_SQL),
+    (uploads.upload_profile, uploads.UPLOAD_PROFILE_SQL),
+    (uploads.population_upload_totals, uploads.POPULATION_TOTALS_SQL),
+    (gazetteer.region_names_load, uploads.REGION_NAMES_SQL),
 ]
 
 
