@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import iso_date, quoted
 from tablesmith.operators._common import as_list, present, require_columns, scalar_row
 from tablesmith.operators.ordering import running_total, with_position
+from tablesmith.storage import reliable_checkpoint
 
 
 def _num(df: DataFrame, c: str) -> Column:
@@ -146,6 +147,75 @@ def quartiles(df: DataFrame, measure: str, group: Sequence[str] = ()) -> DataFra
     return q.select(*out)
 
 
+def quartiles_bracketed(df: DataFrame, measure: str, group: Sequence[str] = (),
+                        accuracy: int = 10000) -> DataFrame | None:
+    """Exact Hazen quartiles without sorting the table, or None when a bracket misses.
+
+    1. ``percentile_approx`` per group (a fixed-size sketch, rank error about
+       ``n / accuracy``) gives, around each of the three target positions, a
+       lower and an upper value that should enclose it.
+    2. One grouped pass counts the values below each lower value and counts
+       each distinct value inside each bracket (ties collapse into one row).
+    3. Running counts over the few distinct values of each bracket locate the
+       values at the needed ranks exactly.
+
+    Every bracket is checked to contain its ranks; if one does not, None is
+    returned and the caller uses the sort-based method.  ``group`` must name
+    at least one column.
+    """
+    group = as_list(group)
+    if not group:
+        raise ValueError("bracketed quartiles need group columns")
+    g = [quoted(c) for c in group]
+    vals = _values(df, measure, group)
+    slack = 2.0 / accuracy
+    probes = []
+    for p in (0.25, 0.5, 0.75):
+        probes += [max(p - slack, 0.0), min(p + slack, 1.0)]
+    sketch = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
+                                  F.percentile_approx("v", probes, accuracy).alias("__b"))
+    names = ("q1", "median", "q3")
+    targets = sketch
+    for i, (name, p) in enumerate(zip(names, (0.25, 0.5, 0.75))):
+        h, lo, hi = _hazen_ranks(F.col("n").cast("double"), p)
+        targets = targets.withColumns({f"__{name}_lo": F.col("__b")[2 * i], f"__{name}_hi": F.col("__b")[2 * i + 1],
+                                       f"__{name}_rlo": lo, f"__{name}_rhi": hi, f"__{name}_f": h - F.floor(h)})
+    # One row per group: saved once so the data pass behind it is not repeated.
+    targets = reliable_checkpoint(targets.drop("__b"))
+    joined = vals.join(targets, on=group, how="inner")
+    below = joined.groupBy(*g).agg(*[
+        F.count_if(F.col("v") < F.col(f"__{name}_lo")).alias(f"__{name}_below") for name in names])
+    inside = joined.select(*g, "v", F.explode(F.array(*[
+        F.when((F.col("v") >= F.col(f"__{name}_lo")) & (F.col("v") <= F.col(f"__{name}_hi")), F.lit(name))
+        for name in names])).alias("__t")).where(F.col("__t").isNotNull()) \
+        .groupBy(*g, "__t", "v").agg(F.count(F.lit(1)).alias("count"))
+    # Each bracket holds about 4 n / accuracy distinct values at most, so this window is bounded.
+    w = Window.partitionBy(*g, "__t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("__cum", F.sum("count").over(w))
+    info = targets.join(below, on=group, how="inner")
+    ranked = inside.join(info, on=group, how="inner")
+    aggs, checks = [F.first("n").alias("n")], []
+    for name in names:
+        base = F.col(f"__{name}_below")
+        start, end = base + F.col("__cum") - F.col("count"), base + F.col("__cum")
+        in_row = lambda r: (start <= r) & (r < end)
+        aggs += [F.max(F.when((F.col("__t") == name) & in_row(F.col(f"__{name}_rlo")), F.col("v"))).alias(f"__{name}_vlo"),
+                 F.max(F.when((F.col("__t") == name) & in_row(F.col(f"__{name}_rhi")), F.col("v"))).alias(f"__{name}_vhi"),
+                 F.first(f"__{name}_f").alias(f"__{name}_f")]
+    q = ranked.groupBy(*g).agg(*aggs)
+    out = [*g, F.col("n").cast("long").alias("n")]
+    for name in names:
+        lo, hi, f = F.col(f"__{name}_vlo"), F.col(f"__{name}_vhi"), F.col(f"__{name}_f")
+        out.append((lo + f * (hi - lo)).alias(name))
+        checks.append(lo.isNull() | hi.isNull())
+    result = reliable_checkpoint(q.select(*out, F.greatest(*checks).alias("__miss")))
+    n_groups = targets.count()
+    found = result.where(~F.col("__miss")).count()
+    if found != n_groups:
+        return None
+    return result.drop("__miss")
+
+
 def _whiskers(values: DataFrame, stats: DataFrame, group: Sequence[str]) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(1.5) * iqr
@@ -175,7 +245,8 @@ def box_stats(df: DataFrame, measure: str, dim: str | None = None, color: str |
     group = [g for g in (dim, color) if g]
     require_columns(df, group + [measure])
     if method == "hazen":
-        stats = quartiles(df, measure, group)
+        bracketed = quartiles_bracketed(df, measure, group, accuracy) if group else None
+        stats = bracketed if bracketed is not None else quartiles(df, measure, group)
     elif method == "approx":
         stats = approx_quartiles(df, measure, group, accuracy)
     else:
