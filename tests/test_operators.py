@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 import os
 import tempfile
 
@@ -222,3 +223,28 @@ def test_fill_gaps_counts_calendar_days(spark):
     df = spark.createDataFrame(rows, "k string, day date, total double")
     filled = forecast.fill_missing_days(df, "k").orderBy("day").collect()
     assert [(r.day.day, r.total) for r in filled] == [(1, 1.0), (2, 0.0), (3, 3.0)]
+
+
+def _hazen(values, p):
+    xs = sorted(values)
+    n = len(xs)
+    h = min(max(p * n - 0.5, 0.0), n - 1.0)
+    lo, hi = math.floor(h), math.ceil(h)
+    return xs[lo] + (h - lo) * (xs[hi] - xs[lo])
+
+
+def test_bracketed_quartiles_are_exact(spark):
+    import random
+    rng = random.Random(3)
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(6000)]  # many ties
+    rows += [("wide", rng.gauss(0, 100)) for _ in range(3000)] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = charts.quartiles_bracketed(df, "x", ["g"], accuracy=100)
+    assert got is not None
+    by_group = {}
+    for g, x in rows:
+        by_group.setdefault(g, []).append(x)
+    for r in got.collect():
+        want = [_hazen(by_group[r.g], p) for p in (0.25, 0.5, 0.75)]
+        assert r.n == len(by_group[r.g])
+        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip((r.q1, r.median, r.q3), want))
