@@ -34,3 +34,26 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     approx = {r["column"]: r["approx_distinct"] for r in profile.approx_distinct_counts(df).collect()}
     for col, want in exact.items():
         assert abs(approx[col] - want) <= math.ceil(0.05 * want)
+
+
+def test_partitioning_changes_no_result(spark, sf001):
+    from tablesmith.operators import charts
+
+    df = obs.observations(spark, sf001)
+    jobs = [
+        lambda d: charts.bar_data(d, "source", "amount", color="sector"),
+        lambda d: profile.value_frequencies(d, ["source", "country", "year"]),
+        lambda d: charts.box_stats(d, "amount", dim="source"),
+        lambda d: charts.histogram(d, "weight"),
+    ]
+    def key(row):
+        # Order by the non-floating columns (the group keys); sums may differ in the last bits.
+        return tuple((v is None, str(v)) for v in row if not isinstance(v, float))
+
+    for job in jobs:
+        one = sorted((tuple(r) for r in job(df.repartition(1)).collect()), key=key)
+        many = sorted((tuple(r) for r in job(df.repartition(7, "obs_id")).collect()), key=key)
+        assert len(one) == len(many)
+        for a, b in zip(one, many):
+            for x, y in zip(a, b):
+                assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
