@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = kind.buffers()[2]
     everything = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     return everything[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into slices with at most so many bytes in a text column, or one row."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + most)))
+            yield batch.slice(start, end - start)
+            start = end

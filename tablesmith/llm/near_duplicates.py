@@ -26,11 +26,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm._shared import saved, ship_package, text_bytes
+from tablesmith.llm._shared import saved, ship_package, text_bytes, text_slices
 from tablesmith.llm.components import connected_components
 from tablesmith.tables import load
 
@@ -67,10 +66,11 @@ def _powers(n: int, base: int) -> np.ndarray:
 _UP, _DOWN = _powers(BLOCK, _ODD), _powers(BLOCK, pow(_ODD, -1, 1 << 64))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of several texts, laid end to end in ``data``.
 
-    Returns the hashes and the index of each text's first word (one more at the end).
+    Returns the hashes, the index of each text's first word (one more at the end), and
+    where each word starts.
     """
     begins = np.zeros(len(data), dtype=bool)
     visible = ~_SPACE[data]
@@ -88,7 +88,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         own = at[first:end] - low
         out[first:end] = np.add.reduceat(_LETTER[data[low:stop]] * up[:n], own) * down[own]
         first = end
-    return _mix(out), np.searchsorted(at, starts)
+    return _mix(out), np.searchsorted(at, starts), at
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -97,7 +97,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     A text with fewer words has one shingle, its whole sequence; one without words has none.
     """
     data, starts = text_bytes(texts)
-    hashes, first = word_hashes(data, starts)
+    hashes, first, _ = word_hashes(data, starts)
     salt = [np.uint64(pow(_ODD, 3 + 2 * i, 1 << 64)) for i in range(words)]
     rolled = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
     for i in range(words):
@@ -154,15 +154,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    for batch in batches:
-        start = 0
-        sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
-        while start < batch.num_rows:
-            done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + 4 * BLOCK)))
-            part = batch.slice(start, end - start)
-            yield part.column(0), shingle_sets(part.column(1), words)
-            start = end
+    for part in text_slices(batches, 1):
+        yield part.column(0), shingle_sets(part.column(1), words)
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
