@@ -24,6 +24,8 @@ from tablesmith.tables import load
 
 #: Bytes a record takes besides its text.
 RECORD_BYTES = 16
+#: Stands for a null key.
+_FIRST = -(1 << 63)
 
 
 def weighted_splitters(keyed: DataFrame, ranges: int, per_range: int = 32) -> list[int]:
@@ -43,6 +45,26 @@ def weighted_splitters(keyed: DataFrame, ranges: int, per_range: int = 32) -> li
     return sorted(set(keys[at].tolist()))
 
 
+def range_partition(df: DataFrame, key: str, size: str, record_id: str, ranges: int, most: int | None = None) -> DataFrame:
+    """Add ``__range`` and ``__part``: the record's key range, and its part of that range.
+
+    A range has one part unless it holds more than ``most`` bytes (by default twice its fair
+    share); then a hash of ``record_id`` deals its records out to enough parts.
+    """
+    keyed = df.select(F.coalesce(F.col(key), F.lit(_FIRST)).alias("key"), F.col(size).alias("size"), F.col(record_id).alias("id"))
+    splitters = np.array(weighted_splitters(keyed, ranges), dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def range_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(splitters, keys.to_numpy(), side="right").astype(np.int32))
+
+    filled = {r.range: r.bytes for r in keyed.groupBy(range_of("key").alias("range")).agg(F.sum("size").alias("bytes")).collect()}
+    most = most or max(1, -(-2 * sum(filled.values()) // ranges))
+    parts = F.array(*[F.lit(-(-filled.get(i, 1) // most)) for i in range(len(splitters) + 1)])
+    return df.withColumn("__range", range_of(F.coalesce(F.col(key), F.lit(_FIRST)))) \
+        .withColumn("__part", F.pmod(F.hash(F.lit("part"), record_id), F.get(parts, F.col("__range"))).cast("int"))
+
+
 def assign_shards(df: DataFrame, shards: int, key: str, size: str, record_id: str, ranges: int | None = None) -> DataFrame:
     """Put every record into one of ``shards`` shards of near equal total ``size``.
 
@@ -54,22 +76,8 @@ def assign_shards(df: DataFrame, shards: int, key: str, size: str, record_id: st
     """
     spark = df.sparkSession
     ranges = ranges or max(4 * shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    records = df.withColumns({"__key": F.coalesce(F.col(key), F.lit(-(1 << 63))), "__size": F.col(size)})
-    keyed = records.select(F.col("__key").alias("key"), F.col("__size").alias("size"), F.col(record_id).alias("id"))
-    splitters = np.array(weighted_splitters(keyed, ranges), dtype=np.int64)
-
-    @F.pandas_udf("int")
-    def range_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, keys.to_numpy(), side="right").astype(np.int32))
-
-    ranged = records.withColumn("__range", range_of("__key"))
-    filled = ranged.groupBy("__range").agg(F.sum("__size").alias("__bytes"))
-    fair = filled.agg(F.sum("__bytes").alias("all"))
-    # One row for each range: parts is 1 unless the range is overfull.
-    parts = filled.crossJoin(fair).select(
-        F.col("__range").alias("__r"), F.ceil(F.col("__bytes") * ranges / F.col("all") / 2).cast("int").alias("__parts"))
-    cut = ranged.join(F.broadcast(parts), F.col("__range") == F.col("__r")) \
-        .withColumn("__part", F.pmod(F.hash(F.lit("part"), record_id), F.col("__parts"))).drop("__r", "__parts")
+    cut = range_partition(df, key, size, record_id, ranges).withColumns({
+        "__key": F.coalesce(F.col(key), F.lit(_FIRST)), "__size": F.col(size)})
     order = Window.partitionBy("__range", "__part").orderBy("__key", F.col(record_id).asc_nulls_first())
     numbered = saved(cut.withColumns({
         "__row": F.row_number().over(order) - 1,
