@@ -123,7 +123,7 @@ def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[int,
         while offset < window:
             i = next(queue, None)
             if i is None:
-                rest = index.neighbours(seed, unused) if offset and queue is not None else []
+                rest = index.neighbours(seed, unused) if offset else []
                 if not len(rest):  # nothing similar is left: the next unused text
                     rest = np.flatnonzero(unused[seed:])[:1] + seed
                 if not len(rest):

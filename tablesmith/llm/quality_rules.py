@@ -191,6 +191,16 @@ def judge(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
 
 
+def accepted(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
+    """The documents that :func:`judge` keeps, with their own columns.
+
+    The row number stops the optimiser from copying the nested statistics into the filter,
+    where they would be computed once for every mention.
+    """
+    numbered = judge(docs, rules, text).withColumn("__row", F.monotonically_increasing_id())
+    return numbered.where("kept AND __row >= 0").select(*docs.columns)
+
+
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by rules learned from the labelled ones."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
