@@ -93,7 +93,7 @@ class ByteBpe:
 def encode_pieces(tokenizer: Tokenizer, known: dict[str, bytes], pieces: re.Pattern, texts: list[str]) -> list[bytes]:
     """Encode texts whose pieces can be encoded one by one; ``known`` remembers pieces between calls."""
     out = []
-    step = 2_000_000  # characters looked at together
+    step = 500_000  # characters looked at together
     start = 0
     while start < len(texts):
         end, size = start, 0
@@ -105,8 +105,11 @@ def encode_pieces(tokenizer: Tokenizer, known: dict[str, bytes], pieces: re.Patt
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = list(set().union(*cut))
-        ids = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {piece: np.array(e.ids, dtype="<u4").tobytes() for piece, e in zip(new, ids)}
+        found = {}
+        for i in range(0, len(new), 5_000):  # an encoding takes far more memory than its ids
+            part = new[i:i + 5_000]
+            ids = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            found.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(part, ids))
         long = {piece: found[piece] for piece in new if len(piece) > REMEMBERED_LENGTH}
         known.update(found)
         out += [b"".join(map(known.__getitem__, words)) for words in cut]

@@ -33,7 +33,7 @@ from tablesmith.tables import load
 #: Bytes of context of the predictors, and the size of each one's table.
 ORDERS, SLOTS = 4, 1 << 20
 #: Bytes of text in a slice, about, and words the model looks at together.
-SLICE, TOGETHER = 1 << 25, 1 << 14
+SLICE, TOGETHER = 12_000_000, 1 << 13
 #: What the memory of whole words gives up of each word's count.
 DISCOUNT = 0.6
 END = b"\n"

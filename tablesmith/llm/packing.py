@@ -30,7 +30,7 @@ from tablesmith.tables import load
 
 WINDOW, END_ID = 4096, 2
 #: Tokens in a shard, about.  Key ranges: larger ones are dealt out to several shards.
-SHARD_TOKENS, MOST_RANGES = 4_000_000, 1024
+SHARD_TOKENS, MOST_RANGES = 2_000_000, 1024
 #: BM25's two parameters, and how many of a seed's terms are looked up.
 SATURATION, LENGTH_WEIGHT, TERMS = 1.2, 0.75, 32
 #: The tokenizer drops white space and never joins what stands on both sides of it.
