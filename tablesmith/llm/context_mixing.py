@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from tablesmith.tables import load
 #: Bytes of context of the predictors, and the size of each one's table.
 ORDERS, SLOTS = 4, 1 << 20
 #: Bytes of text in a slice, about, and words the model looks at together.
-SLICE, TOGETHER = 12_000_000, 1 << 13
+SLICE, TOGETHER = 10_000_000, 1 << 13
 #: What the memory of whole words gives up of each word's count.
 DISCOUNT = 0.6
 END = b"\n"
@@ -56,7 +57,9 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts = text_bytes(part.column(1))
         hashes, first, at = word_hashes(data, starts)
         held_out = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
-        _, where, index = np.unique(hashes, return_index=True, return_inverse=True)
+        keys, where, index = np.unique(hashes, return_index=True, return_inverse=True)
+        frequent = np.argsort(-np.bincount(index, minlength=len(keys)), kind="stable")  # frequent words get small numbers
+        keys, where, index = keys[frequent], where[frequent], np.argsort(frequent, kind="stable")[index]
         sizes = np.diff(first)
         train = np.repeat(~held_out, sizes)
         counts = np.bincount(index[train], minlength=len(where))
@@ -76,10 +79,20 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = lambda values, kind: pa.array([values], kind)
         yield pa.RecordBatch.from_arrays(
             [one(part.column(0), pa.list_(part.column(0).type)), one(held_out, pa.list_(pa.bool_())), one(sizes + 1, pa.list_(pa.int64())),
-             pa.array([tokens.tobytes()], pa.binary()), one([*words, END], pa.list_(pa.binary())),
+             pa.array([_by_place(tokens)], pa.binary()), one([*words, END], pa.list_(pa.binary())),
+             one(np.append(keys, np.uint64(0)).view(np.int64), pa.list_(pa.int64())),
              one(np.append(counts, (~held_out).sum()), pa.list_(pa.int64())), one(lines.view(np.int64), pa.list_(pa.int64())),
              one(line_counts, pa.list_(pa.int64())), one(line_tokens, pa.list_(pa.int32())), one(line + text_of, pa.list_(pa.int64()))],
-            ["doc_ids", "held_out", "sizes", "tokens", "words", "counts", "lines", "line_counts", "line_tokens", "line_starts"])
+            ["doc_ids", "held_out", "sizes", "tokens", "words", "keys", "counts", "lines", "line_counts", "line_tokens", "line_starts"])
+
+
+def _by_place(tokens: np.ndarray) -> bytes:
+    """First all lowest bytes of the numbers, then all second ones, and so on: the high ones are mostly 0 and compress well."""
+    return tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_places(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _word_ends(data: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -266,12 +279,12 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     ship_package(spark)
     chosen = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     slices = saved(chosen.mapInArrow(
-        sliced, "doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, counts array<long>, "
+        sliced, "doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, keys array<long>, counts array<long>, "
                 "lines array<long>, line_counts array<long>, line_tokens array<int>, line_starts array<long>")
         .withColumn("slice", F.monotonically_increasing_id()), "text-slices")
-    listed = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")) \
-        .select(F.col("slice").alias("part"), "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    vocabulary = saved(listed.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    listed = slices.select("slice", F.posexplode(F.arrays_zip("words", "keys", "counts")).alias("at", "w")) \
+        .select(F.col("slice").alias("part"), "at", F.col("w.words").alias("word"), F.col("w.keys").alias("key"), F.col("w.counts").alias("n"))
+    vocabulary = saved(listed.groupBy("key", "word").agg(F.sum("n").alias("n")).select("word", "n", "key"), "vocabulary")
     sums = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     n_all, distinct = sums.n or 0, sums.v or 0
 
@@ -293,10 +306,10 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
             n = batch.column(1).to_numpy().astype(float)
             spelling = 10.0 ** np.maximum(mixer.log10_words(batch.column(0).to_pylist(), guesses.value), -300)
             p = np.log10(np.maximum(n - DISCOUNT, 0) / max(n_all, 1) + spelled * spelling)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(p)], ["word", "n", "p"])
+            yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(1), pa.array(p), pc.binary_length(batch.column(0))], ["key", "n", "p", "size"])
 
-    scored = vocabulary.mapInArrow(score, "word binary, n long, p double")
-    values = listed.select("part", "at", "word").join(scored, "word").select("part", "at", "n", "p", F.octet_length("word").alias("size"))
+    scored = vocabulary.mapInArrow(score, "key long, n long, p double, size int")
+    values = slices.select(F.col("slice").alias("part"), F.posexplode("keys").alias("at", "key")).join(scored, "key").select("part", "at", "n", "p", "size")
     matched = held_lines.select("part", "at", "line").join(known_lines, "line") \
         .select("part", "at", "n", F.lit(None).cast("double").alias("p"), F.lit(-1).alias("size"))
 
@@ -307,7 +320,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         size = np.append(words["size"].to_numpy()[:-1] + 1, 1)  # the last one is the end
         base = np.log10((n + 1) / (n_all + distinct + 1))
         row = texts.iloc[0]
-        tokens, sizes = np.frombuffer(row.tokens, dtype="<u4"), np.asarray(row.sizes)
+        tokens, sizes = _from_places(row.tokens), np.asarray(row.sizes)
         starts = np.cumsum(sizes) - sizes
         total = lambda v: np.add.reduceat(v[tokens], starts)
         score = total(p + np.log10(1 - whole))

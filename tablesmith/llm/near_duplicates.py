@@ -12,9 +12,10 @@ of documents joined by links.
   coordinates is as concentrated as with independent hashes.
 * Sets that agree in all rows of a band share a bucket.  At a similarity of 0.85, two sets
   miss each other in all bands once in about 500,000 cases.
-* A bucket is compared with its smallest member first.  Only members that are still in
-  different components afterwards are compared with each other, so a large group of near
-  copies needs a number of comparisons that grows with its size, not with its square.
+* A bucket is compared with one of its members, its leader, and then with others in turn.
+  Only members that are still in different components afterwards are compared with each
+  other, so a large group of near copies needs a number of comparisons that grows with its
+  size, not with its square.
 * A pair whose sketches agree in far too few coordinates is dropped; all others are
   confirmed on the full sets.
 """
@@ -35,6 +36,8 @@ from tablesmith.tables import load
 
 BANDS, ROWS = 28, 6
 COORDINATES = BANDS * ROWS
+#: Leaders that a bucket's members are compared with, one after another, before those left apart meet each other.
+LEADERS = 4
 #: Text hashed in one go, in bytes.
 BLOCK = 1 << 20
 
@@ -181,19 +184,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .agg(F.min("doc_id").alias("node"), F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
     sets = saved(sets.select("node", "h1", "h2", "n_shingles", "first.bands", "first.sketch"), "sets")
     members = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    crowded = saved(members.join(shared.drop("n"), "bucket"), "buckets")
-
-    close = _confirmed(chosen, sets, crowded.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")), words, percent)
-    roots = saved(connected_components(close), "roots")
-    # What the leaders left apart: members in another component than their bucket's largest one.
-    placed = saved(crowded.join(roots, "node", "left").select("bucket", "node", "leader", "n_shingles", F.coalesce("root", "node").alias("root")), "placed")
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    mixed = placed.join(split.select("bucket"), "bucket", "left_semi")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    placed = saved(members.join(shared, "bucket", "left_semi").withColumn("root", F.col("node")), "buckets")
+
+    close = None
+    for turn in range(LEADERS):
+        leader = F.struct(F.xxhash64(F.lit(turn), "node").alias("h"), F.col("node").alias("a"), F.col("root").alias("root_a"))
+        led = _mixed(placed).groupBy("bucket").agg(F.min(leader).alias("leader")).select("bucket", "leader.a", "leader.root_a")
+        pairs = placed.join(led, "bucket").where("root <> root_a")
+        found = _confirmed(chosen, sets, pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")), words, percent)
+        close = found if close is None else close.unionByName(found)
+        placed = _placed(placed, close)
+    # What all leaders left apart: members outside their bucket's largest component, with all others.
+    mixed = _mixed(placed)
     sizes = mixed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"))
-    strays = mixed.join(main, "bucket").where("root <> main AND node <> leader")
-    other = mixed.where("node <> leader").select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"))
+    strays = mixed.join(main, "bucket").where("root <> main")
+    other = mixed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"))
     apart = strays.join(other, "bucket").where(
         (F.col("root") != F.col("root_b"))
         & (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b")))
@@ -207,6 +214,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(split.select("bucket"), "bucket", "left_semi")
+
+
+def _placed(placed: DataFrame, close: DataFrame) -> DataFrame:
+    """The buckets' members with the components that the links found so far make."""
+    roots = saved(connected_components(close), "roots")
+    again = placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return saved(again.select(*placed.columns), "buckets")
+
+
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Of the pairs (a, b) of set representatives, those whose full sets are similar enough."""
     # Agreeing coordinates of a pair at the threshold: their mean less 6.5 standard deviations.
