@@ -21,8 +21,6 @@ from tablesmith.storage import reliable_checkpoint
 
 # Index bits of monotonically_increasing_id(); the partition id sits above them.
 _ROW_BITS = 33
-# Up to this many (partition, group) rows, the offsets table is broadcast.
-_OFFSETS_BROADCAST_ROWS = 2_000_000
 
 
 def _direction(spec) -> tuple[str, bool]:
@@ -97,8 +95,6 @@ def with_position(df: DataFrame, order: Sequence[Column], partition_by: Sequence
     renamed = offsets.select(
         F.col("__pid").alias("__opid"), "__first", "__before",
         *[quoted(c).alias(f"__g{i}") for i, c in enumerate(gcols)])
-    if offsets.count() <= _OFFSETS_BROADCAST_ROWS:
-        renamed = F.broadcast(renamed)
     cond = tagged["__pid"] == renamed["__opid"]
     for i, c in enumerate(gcols):
         cond = cond & tagged[c].eqNullSafe(renamed[f"__g{i}"])
@@ -127,8 +123,6 @@ def running_total(df: DataFrame, order: Sequence[Column], partition_by: Sequence
     offsets = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0))) \
         .select(F.col("__pid").alias("__opid"), "__before",
                 *[quoted(c).alias(f"__g{i}") for i, c in enumerate(gcols)])
-    if blocks.count() <= _OFFSETS_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     local = Window.partitionBy("__pid", *group).orderBy("__idx") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("__local", F.sum(weight).over(local))

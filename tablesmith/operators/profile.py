@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,38 +119,24 @@ def approx_distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = Non
 
 
 def approx_top_values(df: DataFrame, cols: str | Sequence[str] | None = None, k: int = 10,
-                      min_share: float = 0.0005, sample_rows: int = 2_000_000,
-                      seed: int = 17) -> DataFrame:
-    """Up to ``k`` frequent values per column, with exact counts, without counting every value.
-
-    1. A uniform sample of about ``sample_rows`` rows proposes candidates: the
-       values holding more than ``min_share`` of the sampled cells of their
-       column (at most ``1 / min_share`` per column, so the candidate table has
-       a proven size bound and is broadcast).
-    2. One scan counts the candidates exactly, by a broadcast join and
-       map-side partial counts; nothing else is shuffled.
-    3. The ``k`` candidates with the highest counts are reported per column.
-
-    A value whose share of the rows exceeds ``min_share`` by a margin is a
-    candidate with overwhelming probability, so every value that beats the
-    k-th count by more than that margin is reported, with its true count.
+                      tracked: int = 20_000) -> DataFrame:
+    """The ``k`` most frequent values per column with approximate counts, in one pass.
+
+    Every partition keeps a sketch of at most ``tracked`` values per column, and the
+    sketches are merged, so memory stays constant however large the table is.  Counts are
+    exact while a column has fewer distinct values than three quarters of ``tracked``; beyond
+    that, an error is at most about 3.5 / ``tracked`` of the column's cells.  Missing values
+    don't count; ties go to the smaller value.
     """
     cols = as_list(cols) or [c for c in df.columns if isinstance(df.schema[c].dataType, T.StringType)]
-    n_rows = df.count()
-    if n_rows == 0:
-        return df.sparkSession.createDataFrame([], "column string, value string, approx_count long")
-    fraction = min(1.0, sample_rows / n_rows)
-    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
-    sampled = value_frequencies(sample, cols)
-    per_column = sampled.groupBy("column").agg(F.sum("count").alias("__cells"))
-    candidates = sampled.join(F.broadcast(per_column), "column") \
-        .where(F.col("count") > F.col("__cells") * F.lit(min_share)) \
-        .select("column", "value")
-    exact = unpivot_cells(df, cols).join(F.broadcast(candidates), ["column", "value"], "left_semi") \
-        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("approx_count"))
-    # At most 1 / min_share candidates per column, so this window is bounded.
-    w = Window.partitionBy("column").orderBy(F.col("approx_count").desc(), F.col("value"))
-    return exact.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
+    names = {f"__c{i}": c for i, c in enumerate(cols)}
+    cells = df.select(*[value_text(df, c).alias(n) for n, c in names.items()])
+    # A few more than k, so that ties at the end are settled by value.
+    top = cells.agg(*[F.expr(f"approx_top_k({n}, {4 * k}, {tracked}) FILTER (WHERE {n} IS NOT NULL)").alias(n) for n in names])
+    rows = top.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(n).alias("top")) for n, c in names.items()])).alias("r"))
+    order = F.transform("r.top", lambda x: F.struct((-x["count"]).alias("rank"), x["item"].alias("value"), x["count"].alias("n")))
+    return rows.select("r.column", F.inline(F.slice(F.sort_array(order), 1, k))) \
+        .select("column", "value", F.col("n").alias("approx_count"))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:

@@ -24,20 +24,24 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.text import NULL_TOKENS
 
-# One CSV field after a line start or a comma: a quoted field with "" escapes, or bare text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its comma: quoted stretches with "" escapes and bare text, in any order.
+# A quote that never closes is an ordinary character.
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+"|[^,"]++|")*+)'
+
+
+def _raw_fields(text: Column) -> Column:
+    """Field texts as written.  Every field starts at a comma; the first one gets its own here."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def _unquote(f: Column) -> Column:
-    quoted_field = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(quoted_field, inner).otherwise(f)
+    inner = F.regexp_replace(f, r'"((?:[^"]++|"")*+)"', "$1")
+    return F.regexp_replace(inner, '""', '"')
 
 
 def split_fields(text: Column) -> Column:
     """Array of unquoted field texts (nulls for empty fields and missing-value tokens)."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(~_unquote(f).isin(*NULL_TOKENS), _unquote(f)))
+    return F.transform(_raw_fields(text), lambda f: F.when(~_unquote(f).isin(*NULL_TOKENS), _unquote(f)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -52,19 +56,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("n_fields", F.size("fields"))
 
 
-def headers(parsed: DataFrame) -> DataFrame:
-    """One row per upload with a header: ``upload_id, header, n_header`` (names as written)."""
-    raw_names = F.col("fields")
-    return parsed.where(F.col("line_no") == 0).select(
-        "upload_id", raw_names.alias("header"), F.col("n_fields").alias("n_header"))
-
-
 def header_names(lines: DataFrame) -> DataFrame:
     """Header field texts as written (missing-value tokens kept), one row per upload."""
     distinct = lines.where(F.col("line_no") == 0).dropDuplicates(["upload_id", "line_no"])
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), r"\A\x{FEFF}", "")
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    return distinct.where(text != "").select("upload_id", F.transform(raw, _unquote).alias("header"))
+    return distinct.where(text != "").select("upload_id", F.transform(_raw_fields(text), _unquote).alias("header"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from tablesmith.operators import profile
 from tablesmith.plans import observations as obs
 
 
-def test_top_values_from_a_sample_keep_their_guarantees(spark, sf001):
+def test_top_values_keep_their_guarantees_with_a_small_sketch(spark, sf001):
     df = obs.observations(spark, sf001)
     n = df.count()
     got = {(r["column"], r["value"]): r["approx_count"]
-           for r in profile.approx_top_values(df, obs.TEXT_COLUMNS, sample_rows=5000).collect()}
+           for r in profile.approx_top_values(df, obs.TEXT_COLUMNS, tracked=8000).collect()}
     ranked = profile.value_frequencies(df, obs.TEXT_COLUMNS).withColumn(
         "r", F.row_number().over(Window.partitionBy("column").orderBy(F.col("count").desc()))).collect()
     true = {(r["column"], r["value"]): r["count"] for r in ranked}
