@@ -12,12 +12,13 @@ of documents joined by links.
   coordinates is as concentrated as with independent hashes.
 * Sets that agree in all rows of a band share a bucket.  At a similarity of 0.85, two sets
   miss each other in all bands once in about 500,000 cases.
-* A bucket is compared with one of its members, its leader, and then with others in turn.
-  Only members that are still in different components afterwards are compared with each
-  other, so a large group of near copies needs a number of comparisons that grows with its
-  size, not with its square.
-* A pair whose sketches agree in far too few coordinates is dropped; all others are
-  confirmed on the full sets.
+* A bucket's centre is the member that shares buckets with the most others, which in a
+  group of copies is the text they all come from.  Every member is compared with it on the
+  full sets.  Only members that aren't linked with the centre, the strays, are compared with
+  the others.
+* Strays meet the others by what sets them apart from the centre.  A stray that has none of
+  its differences in common with another member is at least as far from that member as
+  from the centre, so an index of the differences finds all its links.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ from tablesmith.tables import load
 
 BANDS, ROWS = 28, 6
 COORDINATES = BANDS * ROWS
-#: Leaders that a bucket's members are compared with, one after another, before those left apart meet each other.
-LEADERS = 4
+#: Differences from a centre that one task indexes, about; larger groups are compared in blocks.
+DIFFERENCES = 2_000_000
 #: Text hashed in one go, in bytes.
 BLOCK = 1 << 20
 
@@ -140,20 +141,16 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     weights = _mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
     for ids, sets in _sets_of(batches, words):
-        bands, short = [], []
-        for s in sets:
-            if len(s):
-                v = sketch(s)
-                bands.append(_mix((_mix(v) * weights).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64))
-                short.append((_mix(v) & np.uint64(0xFF)).astype(np.uint8).tobytes())
-            else:
-                bands.append(None)
-                short.append(None)
-        total = lambda f: pa.array(np.array([f(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64))
+        bands = [_mix((_mix(sketch(s)) * weights).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64) if len(s) else None
+                 for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array([len(s) for s in sets], pa.int64()), total(_mix), total(lambda s: _mix(s ^ np.uint64(_ODD))),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(short, pa.binary())],
-            ["doc_id", "n_shingles", "h1", "h2", "bands", "sketch"])
+            [ids, pa.array([len(s) for s in sets], pa.int64()), _totals(sets), _totals([_mix(s ^ np.uint64(_ODD)) for s in sets]),
+             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "h1", "h2", "bands"])
+
+
+def _totals(sets: list[np.ndarray]) -> pa.Array:
+    """A hash of each set."""
+    return pa.array(np.array([_mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64))
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -177,35 +174,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = chosen.schema["doc_id"].dataType.simpleString()
     sketched = saved(chosen.mapInArrow(
-        lambda batches: _sketches(batches, words),
-        f"doc_id {id_type}, n_shingles long, h1 long, h2 long, bands array<long>, sketch binary"), "sketches")
+        lambda batches: _sketches(batches, words), f"doc_id {id_type}, n_shingles long, h1 long, h2 long, bands array<long>"), "sketches")
 
     sets = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("h1", "h2", "n_shingles") \
-        .agg(F.min("doc_id").alias("node"), F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
-    sets = saved(sets.select("node", "h1", "h2", "n_shingles", "first.bands", "first.sketch"), "sets")
-    members = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    placed = saved(members.join(shared, "bucket", "left_semi").withColumn("root", F.col("node")), "buckets")
-
-    close = None
-    for turn in range(LEADERS):
-        leader = F.struct(F.xxhash64(F.lit(turn), "node").alias("h"), F.col("node").alias("a"), F.col("root").alias("root_a"))
-        led = _mixed(placed).groupBy("bucket").agg(F.min(leader).alias("leader")).select("bucket", "leader.a", "leader.root_a")
-        pairs = placed.join(led, "bucket").where("root <> root_a")
-        found = _confirmed(chosen, sets, pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")), words, percent)
-        close = found if close is None else close.unionByName(found)
-        placed = _placed(placed, close)
-    # What all leaders left apart: members outside their bucket's largest component, with all others.
-    mixed = _mixed(placed)
-    sizes = mixed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"))
-    strays = mixed.join(main, "bucket").where("root <> main")
-    other = mixed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"))
-    apart = strays.join(other, "bucket").where(
-        (F.col("root") != F.col("root_b"))
-        & (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b")))
-    more = _confirmed(chosen, sets, apart.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")), words, percent)
-    roots = connected_components(close.unionByName(more))
+        .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    sets = saved(sets.select(F.col("first.doc_id").alias("node"), "h1", "h2", "n_shingles", "first.bands"), "sets")
+    compared = _differences(chosen, _spokes(sets), words, percent)
+    links = compared.where("linked").select(F.col("centre").alias("a"), F.col("node").alias("b")) \
+        .unionByName(_stray_links(compared, percent))
+    roots = connected_components(links)
 
     group = sets.select("h1", "h2", "n_shingles", "node").join(roots, "node", "left") \
         .select("h1", "h2", "n_shingles", F.coalesce("root", "node").alias("root"))
@@ -214,48 +191,81 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _mixed(placed: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return placed.join(split.select("bucket"), "bucket", "left_semi")
-
+def _spokes(sets: DataFrame) -> DataFrame:
+    """The members of all buckets with their buckets' centres: ``centre, centre_h1, node, h1``."""
+    members = sets.select("node", "h1", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    placed = saved(members.join(shared, "bucket"), "buckets")
+    pull = placed.groupBy("node", "h1").agg(F.sum("n").alias("pull"))
+    centres = placed.join(pull, ["node", "h1"]).groupBy("bucket").agg(F.max(F.struct("pull", "node", "h1")).alias("c")) \
+        .select("bucket", F.col("c.node").alias("centre"), F.col("c.h1").alias("centre_h1"))
+    return saved(placed.join(centres, "bucket").select("centre", "centre_h1", "node", "h1").distinct(), "spokes")
+
+
+def _differences(docs: DataFrame, spokes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare members with their centres: ``n`` (set size), ``apart`` (shingles that only one of both has) and ``linked``."""
+    needed = spokes.select(F.col("node").alias("doc_id")).distinct()
+    full = saved(docs.join(needed, "doc_id", "left_semi").mapInArrow(
+        lambda batches: _full_sets(batches, words),
+        f"node {docs.schema['doc_id'].dataType.simpleString()}, h1 long, shingles array<long>"), "full-sets")
+    centres = full.join(spokes.select(F.col("centre").alias("node"), F.col("centre_h1").alias("h1")).distinct(), ["node", "h1"]) \
+        .groupBy(F.col("node").alias("centre"), F.col("h1").alias("centre_h1")).agg(F.first("shingles").alias("middle"))
+    others = spokes.where("centre <> node OR centre_h1 <> h1").join(full, ["node", "h1"]).join(centres, ["centre", "centre_h1"])
+    n, common = F.size("shingles"), F.size("shingles") - F.size("added")
+    return saved(others.withColumns({"added": F.array_except("shingles", "middle"), "missing": F.array_except("middle", "shingles")})
+                 .select("centre", "centre_h1", "node", n.alias("n"), F.concat("added", "missing").alias("apart"),
+                         (100 * common.cast("long") >= percent * (n + F.size("missing")).cast("long")).alias("linked")), "differences")
 
-def _placed(placed: DataFrame, close: DataFrame) -> DataFrame:
-    """The buckets' members with the components that the links found so far make."""
-    roots = saved(connected_components(close), "roots")
-    again = placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return saved(again.select(*placed.columns), "buckets")
 
+def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for ids, sets in _sets_of(batches, words):
+        yield pa.RecordBatch.from_arrays(
+            [ids, _totals(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "h1", "shingles"])
 
-def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b) of set representatives, those whose full sets are similar enough."""
-    # Agreeing coordinates of a pair at the threshold: their mean less 6.5 standard deviations.
-    p = percent / 100
-    fewest = int(COORDINATES * p - 6.5 * (COORDINATES * p * (1 - p)) ** 0.5)
 
-    @F.pandas_udf("boolean")
-    def agree(x, y):
-        left = np.frombuffer(b"".join(x), dtype=np.uint8).reshape(-1, COORDINATES)
-        right = np.frombuffer(b"".join(y), dtype=np.uint8).reshape(-1, COORDINATES)
-        return pd.Series((left == right).sum(axis=1) >= fewest)
+def _stray_links(compared: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a group of which one at least isn't linked with the centre."""
+    key = ["centre", "centre_h1"]
+    groups = compared.groupBy(key).agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("linked")).alias("strays"),
+                                       F.sum(F.size("apart")).alias("size")) \
+        .where("members > 1 AND strays > 0").select(*key, F.ceil(F.col("size") / DIFFERENCES).cast("int").alias("blocks"))
+    held = compared.join(groups, key)
+    own, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    strays = held.where("NOT linked").select(*key, "node", "n", "apart", own.alias("sb"), every.alias("mb"), F.lit(True).alias("stray"))
+    members = held.select(*key, "node", "n", "apart", own.alias("mb"), every.alias("sb"), F.lit(False).alias("stray"))
+    kind = compared.schema["node"].dataType.simpleString()
+    return strays.unionByName(members).groupBy(*key, "sb", "mb") \
+        .applyInPandas(lambda x: links_by_differences(x[x.stray], x[~x.stray], percent), f"a {kind}, b {kind}")
 
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
-    likely = saved(pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-                   .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                   .where(agree("s_a", "s_b")).select("a", "b", "n_a", "n_b"), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = docs.join(needed, "doc_id", "left_semi").mapInArrow(
-        lambda batches: _full_sets(batches, words), f"node {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
-    full = saved(full, "full-sets")
-    named = lambda c: full.select(F.col("node").alias(c), F.col("shingles").alias(f"s_{c}"))
-    common = F.size(F.array_intersect("s_a", "s_b"))
-    return saved(likely.join(named("a"), "a").join(named("b"), "b")
-                 .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"), "close-pairs")
 
+def links_by_differences(strays: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Link strays with members (``node, n, apart``) of the same centre.
 
-def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for ids, sets in _sets_of(batches, words):
-        yield pa.RecordBatch.from_arrays([ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
+    Sizes of intersections follow from the differences that two sets have in common.  Of the
+    links to members that earlier links have joined already, one is returned.
+    """
+    found_a, found_b = [], []
+    if len(strays) and len(members):
+        sizes = members.apart.map(len).to_numpy()
+        items = np.concatenate(members.apart.to_list())
+        order = np.argsort(items, kind="stable")
+        items, owner = items[order], np.repeat(np.arange(len(members)), sizes)[order]
+        totals, group = members.n.to_numpy(), np.arange(len(members))
+        for i, (n, apart) in enumerate(zip(strays.n, strays.apart)):
+            low, high = np.searchsorted(items, apart, "left"), np.searchsorted(items, apart, "right")
+            counts = high - low
+            at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            shared = np.bincount(owner[at], minlength=len(members))
+            near = np.flatnonzero(shared)
+            both = n + totals[near]
+            common = (both - (len(apart) + sizes[near] - 2 * shared[near])) // 2
+            near = near[100 * common >= percent * (both - common)]
+            joined, first = np.unique(group[near], return_index=True)
+            found_a += [i] * len(first)
+            found_b += near[first].tolist()
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+    return pd.DataFrame({"a": strays.node.to_numpy()[found_a], "b": members.node.to_numpy()[found_b]})
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

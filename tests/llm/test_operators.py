@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -195,3 +196,28 @@ def test_packing_keeps_every_token_once(docs, no_docs, odd_texts):
     assert pieces.doc_id.nunique() == len(odd_texts) and (pieces.offset == sequences.cumsum() - pieces.length).all()
     assert sequences.sum().max() <= 4096 and (sequences.sum() < 4096).sum() <= 1
     assert packing.pack_documents(no_docs, path).count() == 0
+
+
+def test_differences_from_a_centre_find_all_links_of_strays():
+    random = np.random.default_rng(5)
+    centre = set(range(200))
+    sets = []
+    for i in range(60):
+        lost = random.choice(200, random.integers(1, 40), replace=False) if i % 3 else range(i % 4 * 10, i % 4 * 10 + 25)
+        sets.append(centre - set(map(int, lost)) | set(map(int, random.choice(range(200, 230), random.integers(0, 12), replace=False))))
+    close = lambda a, b: 100 * len(a & b) >= 85 * len(a | b)
+    members = pd.DataFrame({"node": range(60), "n": [len(s) for s in sets], "apart": [np.array(sorted(s ^ centre)) for s in sets]})
+    strays = members[[not close(s, centre) for s in sets]]
+    assert 10 < len(strays) < 60
+
+    def groups(links):
+        root = list(range(60))
+        for a, b in links:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        return root
+
+    found = near_duplicates.links_by_differences(strays, members, 85).values.tolist()
+    assert all(close(sets[a], sets[b]) for a, b in found)
+    assert groups(found) == groups([(a, b) for a in strays.node for b in range(60) if close(sets[a], sets[b])])
+    assert near_duplicates.links_by_differences(strays[:0], members, 85).empty
