@@ -127,7 +127,7 @@ def quartiles(df: DataFrame, measure: str, group: Sequence[str] = ()) -> DataFra
         .agg(F.count(F.lit(1)).alias("count"))
     cum = running_total(counts, [F.col("v").asc()], group, "count", "cum")
     sizes = counts.groupBy(*[quoted(g) for g in group]).agg(F.sum("count").alias("n"))
-    ranked = cum.join(sizes, on=group, how="inner") if group else \
+    ranked = _join_groups(cum, sizes, group) if group else \
         cum.withColumn("n", sizes.scalar())
     ranked = ranked.withColumn("__start", F.col("cum") - F.col("count"))
 
@@ -182,7 +182,7 @@ def quartiles_bracketed(df: DataFrame, measure: str, group: Sequence[str] = (),
                                        f"__{name}_rlo": lo, f"__{name}_rhi": hi, f"__{name}_f": h - F.floor(h)})
     # One row per group: saved once so the data pass behind it is not repeated.
     targets = reliable_checkpoint(targets.drop("__b"))
-    joined = vals.join(targets, on=group, how="inner")
+    joined = _join_groups(vals, targets, group)
     below = joined.groupBy(*g).agg(*[
         F.count_if(F.col("v") < F.col(f"__{name}_lo")).alias(f"__{name}_below") for name in names])
     inside = joined.select(*g, "v", F.explode(F.array(*[
@@ -192,8 +192,8 @@ def quartiles_bracketed(df: DataFrame, measure: str, group: Sequence[str] = (),
     # Each bracket holds about 4 n / accuracy distinct values at most, so this window is bounded.
     w = Window.partitionBy(*g, "__t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = inside.withColumn("__cum", F.sum("count").over(w))
-    info = targets.join(below, on=group, how="inner")
-    ranked = inside.join(info, on=group, how="inner")
+    info = _join_groups(targets, below, group)
+    ranked = _join_groups(inside, info, group)
     aggs, checks = [F.first("n").alias("n")], []
     for name in names:
         base = F.col(f"__{name}_below")
@@ -216,16 +216,24 @@ def quartiles_bracketed(df: DataFrame, measure: str, group: Sequence[str] = (),
     return result.drop("__miss")
 
 
+def _join_groups(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Inner join on the group columns in which null is a group like any other."""
+    names = {g: f"__group_{i}" for i, g in enumerate(group)}
+    renamed = right.withColumnsRenamed(names)
+    same = [quoted(g).eqNullSafe(F.col(n)) for g, n in names.items()]
+    return left.join(renamed, same, "inner").drop(*names.values())
+
+
 def _whiskers(values: DataFrame, stats: DataFrame, group: Sequence[str]) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(1.5) * iqr
     high_fence = F.col("q3") + F.lit(1.5) * iqr
-    joined = values.join(stats, on=list(group), how="inner") if group else \
+    joined = _join_groups(values, stats, group) if group else \
         values.withColumns({c: v for c, v in _scalar_cols(stats).items()})
     w = joined.groupBy(*[quoted(g) for g in group]).agg(
         F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("upper_whisker"))
-    return stats.join(w, on=list(group), how="inner") if group else \
+    return _join_groups(stats, w, group) if group else \
         stats.withColumns({c: v for c, v in _scalar_cols(w).items()})
 
 
@@ -251,8 +259,7 @@ def box_stats(df: DataFrame, measure: str, dim: str | None = None, color: str |
         stats = approx_quartiles(df, measure, group, accuracy)
     else:
         raise ValueError("method must be 'hazen' or 'approx'")
-    counts = _values(df, measure, group).groupBy(*[quoted(g) for g in group], "v").count()
-    return _whiskers(counts, stats, group)
+    return _whiskers(_values(df, measure, group), stats, group)
 
 
 def approx_quartiles(df: DataFrame, measure: str, group: Sequence[str] = (),
@@ -275,7 +282,7 @@ def box_outliers(df: DataFrame, measure: str, dim: str | None = None, color: str
                      _num(df, measure).cast("double").alias("__v")) \
         .where(F.col("__v").isNotNull())
     fences = stats.select(*[quoted(g) for g in group], "lower_whisker", "upper_whisker")
-    joined = rows.join(fences, on=group, how="inner") if group else \
+    joined = _join_groups(rows, fences, group) if group else \
         rows.withColumns(_scalar_cols(fences))
     return joined.where((F.col("__v") < F.col("lower_whisker")) | (F.col("__v") > F.col("upper_whisker"))) \
         .drop("lower_whisker", "upper_whisker", "__v")

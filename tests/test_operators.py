@@ -248,3 +248,14 @@ def test_bracketed_quartiles_are_exact(spark):
         want = [_hazen(by_group[r.g], p) for p in (0.25, 0.5, 0.75)]
         assert r.n == len(by_group[r.g])
         assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip((r.q1, r.median, r.q3), want))
+
+
+def test_box_plots_keep_the_group_without_a_name(spark):
+    rows = [(g, float(v)) for g in ("a", None) for v in [*range(1, 10), 100]]
+    df = spark.createDataFrame(rows, "sector string, amount double")
+    for method in ("hazen", "approx"):
+        stats = {r.sector: r for r in charts.box_stats(df, "amount", "sector", method=method).collect()}
+        assert set(stats) == {"a", None}
+        assert (stats[None].n, stats[None].lower_whisker, stats[None].upper_whisker) == (10, 1.0, 9.0)
+    assert stats[None][1:] == stats["a"][1:]
+    assert sorted(str(r.sector) for r in charts.box_outliers(df, "amount", "sector").collect()) == ["None", "a"]
