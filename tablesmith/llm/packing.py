@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -33,12 +34,24 @@ WINDOW, END_ID = 4096, 2
 SHARD_TOKENS, MOST_RANGES = 2_000_000, 1024
 #: BM25's two parameters, and how many of a seed's terms are looked up.
 SATURATION, LENGTH_WEIGHT, TERMS = 1.2, 0.75, 32
-#: The tokenizer drops white space and never joins what stands on both sides of it.
-WORDS = re.compile(f"[^{_SPACES}]+")
+#: The tokenizer drops white space and never joins what stands on both sides of it, nor a letter or digit
+#: with the ASCII punctuation after it.  These are the letters that stay one letter in lower case.
+_LETTERS = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+WORDS = re.compile(f"[{_LETTERS}]++(?![^!-/:-@\\[-`{{-~{_SPACES}])|[^{_SPACES}]+")
 
 _loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
+def encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Encode words as one text with spaces between them, and tell each word's ids by their offsets."""
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    ends = np.cumsum([len(w) + 1 for w in words])
+    at = np.fromiter(map(itemgetter(0), encoding.offsets), dtype=np.int64, count=len(encoding))
+    data = np.array(encoding.ids, dtype="<u4").tobytes()
+    stops = (4 * np.searchsorted(at, ends)).tolist()
+    return [data[a:b] for a, b in zip([0, *stops], stops)]
+
+
 def token_ids(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode texts: ``doc_id``, ``ids`` (little-endian unsigned 16-bit integers, END_ID last), ``n`` and ``nearby``.
 
@@ -59,7 +72,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = [np.append(np.frombuffer(x, dtype="<u4"), END_ID) for x in
-                       encode_pieces(tokenizer, known, WORDS, [t or "" for t in part.column(1).to_pylist()])]
+                       encode_pieces(tokenizer, known, WORDS, [t or "" for t in part.column(1).to_pylist()], encode_together)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()),
                      pa.array([int(_ID_HASH[x].min()) for x in ids], pa.int64())], ["doc_id", "ids", "n", "nearby"])
