@@ -39,6 +39,8 @@ BANDS, ROWS = 28, 6
 COORDINATES = BANDS * ROWS
 #: Differences from a centre that one task indexes, about; larger groups are compared in blocks.
 DIFFERENCES = 2_000_000
+#: Bits that mark the ids of texts to compare: 16 MB, however many there are.
+ID_BITS = 1 << 27
 #: Text hashed in one go, in bytes.
 BLOCK = 1 << 20
 
@@ -204,8 +206,7 @@ def _spokes(sets: DataFrame) -> DataFrame:
 
 def _differences(docs: DataFrame, spokes: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare members with their centres: ``n`` (set size), ``apart`` (shingles that only one of both has) and ``linked``."""
-    needed = spokes.select(F.col("node").alias("doc_id")).distinct()
-    full = saved(docs.join(needed, "doc_id", "left_semi").mapInArrow(
+    full = saved(_probably_among(docs, spokes.select(F.col("node").alias("doc_id"))).mapInArrow(
         lambda batches: _full_sets(batches, words),
         f"node {docs.schema['doc_id'].dataType.simpleString()}, h1 long, shingles array<long>"), "full-sets")
     centres = full.join(spokes.select(F.col("centre").alias("node"), F.col("centre_h1").alias("h1")).distinct(), ["node", "h1"]) \
@@ -217,6 +218,21 @@ def _differences(docs: DataFrame, spokes: DataFrame, words: int, percent: int) -
                          (100 * common.cast("long") >= percent * (n + F.size("missing")).cast("long")).alias("linked")), "differences")
 
 
+def _probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ids are wanted, and a few others, without shuffling any text.
+
+    The hashes of the wanted ids are marked in ID_BITS bits, which every task gets whole; a document
+    stays if its own bit is set.  Later joins drop the others.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    marks = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket") \
+        .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _sets_of(batches, words):
         yield pa.RecordBatch.from_arrays(
