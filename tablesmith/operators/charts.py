@@ -90,6 +90,20 @@ def histogram(df: DataFrame, measure: str, bins: int = 20) -> DataFrame:
     )
 
 
+def histogram_fixed_width(df: DataFrame, measure: str, width: float) -> DataFrame:
+    """Counts of a measure in bins that start at the multiples of ``width``: ``bin_lo, bin_hi, count``.
+
+    A value on an edge belongs to the bin it begins.  Infinite values are left out, and empty bins aren't listed.
+    """
+    require_columns(df, [measure])
+    if not width > 0:
+        raise ValueError("width must be positive")
+    x = _num(df, measure).cast("double")
+    lo = (F.floor(x / F.lit(float(width))) * F.lit(float(width))).cast("double")
+    return df.where(F.abs(x) < float("inf")).groupBy(lo.alias("bin_lo")).agg(F.count(F.lit(1)).alias("count")) \
+        .select("bin_lo", (F.col("bin_lo") + float(width)).alias("bin_hi"), "count")
+
+
 def histogram_2d(df: DataFrame, x: str, y: str, bins: tuple[int, int] = (20, 20)) -> DataFrame:
     """Counts per non-empty cell of an equal-width grid over two measures."""
     require_columns(df, [x, y])

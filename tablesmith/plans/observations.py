@@ -212,6 +212,11 @@ def weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return charts.histogram(observations(spark, folder), "weight", bins=20)
 
 
+def amount_histogram_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts in bins of 100: their long tail would leave bins between minimum and maximum nearly empty."""
+    return charts.histogram_fixed_width(observations(spark, folder), "amount", 100)
+
+
 def coordinate_histogram_2d(spark: SparkSession, folder: str) -> DataFrame:
     return charts.histogram_2d(observations(spark, folder), "lat", "lon", bins=(20, 20))
 
@@ -220,6 +225,11 @@ def amount_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return charts.box_stats(observations(spark, folder), "amount", dim="source")
 
 
+def amount_box_stats_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """One box per source and sector, rows without a sector included."""
+    return charts.box_stats(observations(spark, folder), "amount", dim="source", color="sector")
+
+
 def amount_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
     out = charts.box_outliers(observations(spark, folder), "amount", dim="source",
                               keep=["obs_id", "amount"])
