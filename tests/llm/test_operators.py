@@ -183,6 +183,14 @@ def test_quotes_lead_to_their_authors(spark):
     assert [got[1, t].position for t in (0, 1, 3, 2, 4)] == [1, 2, 3, 4, 5] and len(got) == 7
 
 
+def test_messages_that_share_a_turn_have_their_own_quotes(spark):
+    # The messages are made up for the test.
+    rows = [(1, 0, "a", "First."), (1, 1, "b", "Second."), (1, 2, "a", "> First.\nYes."), (1, 2, "a", "> First.\nYes."), (1, 2, "b", "> Second.\nNo."), (1, 2, "c", "Hm.")]
+    got = quotation_linking.link_quotations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.text, r.n_quotes, r.n_linked, -1 if r.reply_to is None else r.reply_to) for r in got) == [
+        ("First.", 0, 0, -1), ("Hm.", 0, 0, -1), ("No.", 1, 1, 1), ("Second.", 0, 0, -1), ("Yes.", 1, 1, 0), ("Yes.", 1, 1, 0)]
+
+
 def test_packing_keeps_every_token_once(docs, no_docs, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
