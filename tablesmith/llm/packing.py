@@ -1,6 +1,6 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-The documents are sharded so that texts with common words tend to meet: by the smallest hash
+The documents are sharded so that texts with common words tend to meet: by the smallest hashes
 among a text's tokens, in ranges of bounded size.  Every shard builds a BM25 inverted index
 over its token ids.  The first unused document is the seed of a new sequence, and the index
 returns its best unused neighbours, which fill the window one after another.  The last one
@@ -30,8 +30,8 @@ from tablesmith.llm.sharding import range_partition
 from tablesmith.tables import load
 
 WINDOW, END_ID = 4096, 2
-#: Tokens in a shard, about.  Key ranges: larger ones are dealt out to several shards.
-SHARD_TOKENS, MOST_RANGES = 2_000_000, 1024
+#: Most tokens in a shard, about.  Key ranges aim at half of it; only texts with the same key fill more.
+SHARD_TOKENS = 2_000_000
 #: BM25's two parameters, and how many of a seed's terms are looked up.
 SATURATION, LENGTH_WEIGHT, TERMS = 1.2, 0.75, 32
 #: The tokenizer drops white space and never joins what stands on both sides of it, nor a letter or digit
@@ -55,7 +55,7 @@ def encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
 def token_ids(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode texts: ``doc_id``, ``ids`` (little-endian unsigned 16-bit integers, END_ID last), ``n`` and ``nearby``.
 
-    ``nearby`` is the smallest hash of the text's ids, equal for many texts with common words.
+    ``nearby`` holds the smallest hashes of the text's ids, so texts with common words are often close in its order.
     A null text is empty and has END_ID only.
     """
     ship_package(docs.sparkSession)
@@ -75,12 +75,26 @@ def token_ids(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
                        encode_pieces(tokenizer, known, WORDS, [t or "" for t in part.column(1).to_pylist()], encode_together)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([int(_ID_HASH[x].min()) for x in ids], pa.int64())], ["doc_id", "ids", "n", "nearby"])
+                     pa.array([nearby_key(x[:-1]) for x in ids], pa.int64())], ["doc_id", "ids", "n", "nearby"])
 
     return chosen.mapInArrow(run, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, ids binary, n long, nearby long")
 
 
-_ID_HASH = _mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(1)).view(np.int64)
+#: Every token id's place in a random order.
+_ID_RANK = np.argsort(np.argsort(_mix(np.arange(1 << 16, dtype=np.uint64) + np.uint64(1)))).astype(np.uint16)
+
+
+def nearby_key(ids: np.ndarray) -> int:
+    """The ranks of the four ids that come first in a random order, the first one in the highest bits.
+
+    Texts that share the first one are told apart by the second, and so on, however many they are.
+    """
+    ranks, key = _ID_RANK[ids], 0
+    for _ in range(4):
+        first = int(ranks.min()) if len(ranks) else 0xFFFF
+        key = key << 16 | first
+        ranks = ranks[ranks > first]
+    return key - (1 << 63)
 
 
 class LexicalIndex:
@@ -151,6 +165,11 @@ def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[int,
         sequence += 1
 
 
+def key_ranges(total: int) -> int:
+    """How many ranges of half a shard's tokens the input has; one if a single shard holds it all."""
+    return 1 if total <= SHARD_TOKENS else -(-2 * total // SHARD_TOKENS)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
@@ -161,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     """
     tokens = saved(token_ids(docs, tokenizer_file, doc_id, text), "token-ids")
     total = tokens.agg(F.sum("n")).first()[0] or 0
-    ranges = min(MOST_RANGES, max(1, total // SHARD_TOKENS))
+    ranges = key_ranges(total)
     shards = range_partition(tokens.withColumn("salt", F.xxhash64("doc_id", "ids")), "nearby", "n", "salt", ranges, SHARD_TOKENS)
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:

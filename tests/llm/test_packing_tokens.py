@@ -1,4 +1,4 @@
-"""Encoding word by word gives what encoding whole texts gives."""
+"""Encoding word by word gives what encoding whole texts gives; similar texts meet, and are found by all their tokens."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tablesmith.llm.byte_bpe import encode_pieces
-from tablesmith.llm.packing import WORDS, encode_together
+from tablesmith.llm.packing import SHARD_TOKENS, WORDS, encode_together, key_ranges, nearby_key
 
 
 def test_words_encoded_together_equal_whole_texts():
@@ -20,3 +20,15 @@ def test_words_encoded_together_equal_whole_texts():
     texts = ["", " ", "It's here.", *("".join(dice.choices(letters, k=dice.randint(0, 30))) for _ in range(20_000))]
     whole = [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     assert encode_pieces(tokenizer, {}, WORDS, texts, encode_together) == whole
+
+
+def test_similar_texts_stay_close_in_inputs_of_any_size():
+    assert [key_ranges(n) for n in (0, SHARD_TOKENS, 5000 * SHARD_TOKENS)] == [1, 1, 10_000]
+    # Texts of two topics share their first token in the order of keys; the tokens after it keep the topics apart.
+    dice = np.random.default_rng(3)
+    order = sorted(range(3000), key=lambda i: nearby_key(np.array([i])))
+    topics = [order[1:1500:2], order[2:1500:2]]
+    keys = [(nearby_key(np.array([order[0], *dice.choice(topics[i % 2], 700, replace=False)])), i % 2) for i in range(200)]
+    assert len({k >> 48 for k, _ in keys}) == 1
+    side_by_side = [a[1] == b[1] for a, b in zip(sorted(keys), sorted(keys)[1:])]
+    assert np.mean(side_by_side) > 0.9
