@@ -32,8 +32,10 @@ from tablesmith.tables import load
 WINDOW, END_ID = 4096, 2
 #: Most tokens in a shard, about.  Key ranges aim at half of it; only texts with the same key fill more.
 SHARD_TOKENS = 2_000_000
-#: BM25's two parameters, and how many of a seed's terms are looked up.
-SATURATION, LENGTH_WEIGHT, TERMS = 1.2, 0.75, 32
+#: BM25's two parameters.
+SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: A term that more than one in so many texts hold has its weights in a full row, which adds up faster than a list.
+COMMON = 8
 #: The tokenizer drops white space and never joins what stands on both sides of it, nor a letter or digit
 #: with the ASCII punctuation after it.  These are the letters that stay one letter in lower case.
 _LETTERS = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
@@ -110,17 +112,27 @@ class LexicalIndex:
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / sizes.mean())
         weights = rarity[terms] * counts * (SATURATION + 1) / (counts + norm[texts_of])
         self._first = np.searchsorted(texts_of, np.arange(self.n + 1))
-        self._terms, self._by_text = terms, weights
+        self._terms = terms
         order = np.argsort(terms, kind="stable")
         self._texts, self._weights = texts_of[order], weights[order]
         self._starts = np.concatenate([[0], np.cumsum(held_by)])
+        common = np.flatnonzero(held_by * COMMON > self.n)
+        self._row = np.full(1 << 16, -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), self.n))
+        full = self._row[terms] >= 0
+        self._rows[self._row[terms[full]], texts_of[full]] = weights[full]
 
     def neighbours(self, text: int, unused: np.ndarray) -> np.ndarray:
-        """All unused texts that share one of the text's weightiest terms, best first."""
-        a, b = self._first[text], self._first[text + 1]
-        terms = self._terms[a:b][np.argsort(-self._by_text[a:b], kind="stable")[:TERMS]]
-        spans = [slice(self._starts[t], self._starts[t + 1]) for t in terms]
-        scores = np.bincount(np.concatenate([self._texts[s] for s in spans]), np.concatenate([self._weights[s] for s in spans]), self.n)
+        """All unused texts that share a term with the text, best first by the scores of all its terms."""
+        terms = self._terms[self._first[text]:self._first[text + 1]]
+        rows = self._row[terms]
+        scores = np.zeros(self.n)
+        for row in rows[rows >= 0]:
+            scores += self._rows[row]
+        spans = [slice(self._starts[t], self._starts[t + 1]) for t in terms[rows < 0]]
+        if spans:
+            scores += np.bincount(np.concatenate([self._texts[s] for s in spans]), np.concatenate([self._weights[s] for s in spans]), self.n)
         found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tablesmith.llm.byte_bpe import encode_pieces
-from tablesmith.llm.packing import SHARD_TOKENS, WORDS, encode_together, key_ranges, nearby_key
+from tablesmith.llm.packing import SHARD_TOKENS, WORDS, LexicalIndex, encode_together, key_ranges, nearby_key
 
 
 def test_words_encoded_together_equal_whole_texts():
@@ -32,3 +32,18 @@ def test_similar_texts_stay_close_in_inputs_of_any_size():
     assert len({k >> 48 for k, _ in keys}) == 1
     side_by_side = [a[1] == b[1] for a, b in zip(sorted(keys), sorted(keys)[1:])]
     assert np.mean(side_by_side) > 0.9
+
+
+def test_neighbours_are_ranked_by_all_terms():
+    dice = np.random.default_rng(4)
+    texts = [(dice.zipf(1.3, dice.integers(1, 900)) % 3000).astype("<u2") for _ in range(150)]
+    counts = np.stack([np.bincount(t, minlength=3000) for t in texts])
+    held_by, sizes = (counts > 0).sum(axis=0), counts.sum(axis=1)
+    rarity = np.log(1 + (150 - held_by + 0.5) / (held_by + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * sizes / sizes.mean())[:, None])
+    index, unused = LexicalIndex(texts), np.arange(150) % 7 > 0
+    for i in range(150):
+        scores = weights[:, counts[i] > 0].sum(axis=1)
+        found = index.neighbours(i, unused)
+        assert set(found) == set(np.flatnonzero((scores > 0) & unused))
+        assert (np.diff(scores[found]) < 1e-9).all()
