@@ -16,7 +16,7 @@ from tablesmith.llm._shared import saved
 from tablesmith.llm.line_dedup import drop_shared_lines
 from tablesmith.llm.line_quality import fit_documents, score_documents
 from tablesmith.llm.near_duplicates import near_duplicate_groups
-from tablesmith.llm.packing import pack_documents, with_checksums
+from tablesmith.llm.packing import pack_documents
 from tablesmith.llm.quality_rules import accepted, fit_rules
 from tablesmith.tables import load
 
@@ -49,8 +49,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences next to their lexical neighbours."""
-    return with_checksums(pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Pack the documents into training sequences next to their lexical neighbours: their tokens, with checksums."""
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
