@@ -1,18 +1,17 @@
 """Score texts by a language model that mixes hashed-context bit predictors.
 
-A text is a sequence of lower-cased words and an end.  A word is spelled byte by byte and
-bit by bit.  Several predictors, each with a hashed table of bit counts for the last one to
-four bytes, guess every bit; their guesses are added up in the logistic domain with weights
-that a gate (place in the word and in the byte) selects, and the sum is refined by a table of
-how often such guesses came true.  Weights and refinements are learned online over all words
-of the training texts.  A memory of whole words takes its discounted share, and the spelling
-model gets what the discount leaves, so the probabilities of all words still add up to one.
+A text is a sequence of lower-cased words and an end, read byte by byte and bit by bit.
+Several predictors, each with a hashed table of bit counts, guess every bit from what stands
+before it: the last one to four bytes, the last six, and the word before with the beginning of
+this one.  Their guesses are added up in the logistic domain with weights that a gate (place in
+the word and in the byte) selects, and the sum is refined by a table of how often such guesses
+came true.  Counts, weights and refinements are learned from the running training texts.  A
+memory of whole words is mixed in, so the probabilities of all words still add up to one.
 A last predictor matches whole lines: a text goes on either with a word or, more rarely, with
 a line that training texts hold.
 
-The probability of a word doesn't depend on its neighbours, so each distinct word is scored
-once.  Texts are read in slices; each slice keeps a list of its distinct words and lines and
-its texts as numbers in these lists, and only the lists are joined with what was learned.
+Texts are scored in slices; each slice keeps a list of its distinct words and lines and its
+texts as numbers in these lists, and only the lists are joined with the memories.
 """
 
 from __future__ import annotations
@@ -31,18 +30,16 @@ from tablesmith.llm._shared import crc32_of_id, saved, ship_package, text_bytes,
 from tablesmith.llm.near_duplicates import _LOWER, _ODD, _SPACE, _mix, word_hashes
 from tablesmith.tables import load
 
-#: Bytes of context of the predictors, and the size of each one's table.
-ORDERS, SLOTS = 4, 1 << 20
-#: Bytes of text in a slice, about, and words the model looks at together.
-SLICE, TOGETHER = 12_000_000, 1 << 13
-#: What the memory of whole words gives up of each word's count.
-DISCOUNT = 0.6
+#: Bytes of context of the predictors (None: the word before and the beginning of this one), and the size of each one's table.
+REACH, SLOTS = (1, 2, 3, 4, 6, None), 1 << 20
+ORDERS = len(REACH)
+#: Bytes of text in a slice, about, and bytes the model looks at together.
+SLICE, TOGETHER = 12_000_000, 1 << 16
+#: What the memory of whole words gives up of each word's count, and its share in the mixture.
+DISCOUNT, MEMORY = 0.6, 0.5
 END = b"\n"
 _LN10 = np.log(10)
 _GATES, _BUCKETS, _LIMIT = 8 * 4, 24, 8.0
-#: Logarithms of bit counts, which are told apart up to _MOST.
-_MOST = (1 << 16) - 1
-_LOG = np.log(np.arange(_MOST + 1) + 0.3).astype(np.float32)
 
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,22 +98,41 @@ def _word_ends(data: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarr
     return stops[np.searchsorted(stops, at, side="right")]
 
 
+def running_text(text: str | None) -> bytes:
+    """The text's lower-cased words, a space after each, and the end."""
+    return b" ".join([*(text or "").encode().translate(_LOWER.tobytes()).split(), END])
+
+
 class Spelling:
-    """The bytes of many words, each followed by a space, with their contexts."""
-
-    def __init__(self, words: list[bytes]):
-        sizes = np.array([1 if w == END else len(w) + 1 for w in words], dtype=np.int64)
-        self.starts = np.cumsum(sizes) - sizes
-        self.bytes = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), dtype=np.uint8)
-        self.place = np.arange(len(self.bytes)) - np.repeat(self.starts, sizes)
-        context = np.zeros(len(self.bytes), dtype=np.uint32)
-        self.contexts = []
-        for back in range(1, ORDERS + 1):
-            earlier = np.full(len(self.bytes), 0x20, dtype=np.uint32)
-            earlier[back:] = self.bytes[:-back] if back < len(self.bytes) else 0x20
-            earlier[self.place < back] = 0x20
+    """The bytes of many texts with their contexts, which reach back to the text's start.  A text without an end gets a space."""
+
+    def __init__(self, texts: list[bytes]):
+        texts = [t if t.endswith(END) else t + b" " for t in texts]
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        self.bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        n, first = len(self.bytes), np.cumsum(sizes) - sizes
+        in_text = np.arange(n) - np.repeat(first, sizes)
+        begins = in_text == 0
+        begins[1:] |= self.bytes[:-1] == 0x20
+        self.starts = np.flatnonzero(begins)  # of every word and end
+        lengths = np.diff(np.append(self.starts, n))
+        self.place = np.arange(n) - np.repeat(self.starts, lengths)
+        context, self.contexts = np.zeros(n, dtype=np.uint32), []
+        for back in range(1, max(filter(None, REACH)) + 1):
+            earlier = np.full(n, 0x20, dtype=np.uint32)
+            earlier[back:] = self.bytes[:max(n - back, 0)]
+            earlier[in_text < back] = 0x20
             context = (context ^ earlier) * np.uint32(0x9E3779B1) + np.uint32(back)
-            self.contexts.append(context)
+            if back in REACH:
+                self.contexts.append(context)
+        # Sums of hashes of the bytes and their places: up to each byte in its word, and over the whole word before.
+        hashes = _mix(self.bytes.astype(np.uint64) << np.uint64(32) | self.place.astype(np.uint64))
+        upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
+        whole = upto[self.starts + lengths] - upto[self.starts]
+        before = np.concatenate([np.zeros(1, np.uint64), whole[:-1]])[:len(whole)]
+        before[in_text[self.starts] == 0] = 0
+        beginning = upto[:-1] - np.repeat(upto[self.starts], lengths)
+        self.contexts.append((_mix(beginning + np.repeat(_mix(before), lengths)) >> np.uint64(32)).astype(np.uint32))
 
     def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
         """For each of the eight bits of all bytes: the bit, the bits before it, the gate, and the slots."""
@@ -129,18 +145,25 @@ class Spelling:
             yield (self.bytes >> np.uint8(7 - i)) & 1, node, i * 4 + np.minimum(self.place, 3), slots
 
 
-def _groups(words: list[bytes]) -> Iterator[list[bytes]]:
-    for i in range(0, len(words), TOGETHER):
-        yield words[i:i + TOGETHER]
+def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
-def bit_counts(words: list[bytes], counts: np.ndarray) -> None:
-    """Count each distinct word's bits into ``counts[order, slot, bit]``."""
-    for group in _groups(words):
-        bits = list(Spelling(group).bits())
-        for k in range(ORDERS):
-            cells = np.concatenate([slots[k] * 2 + bit for bit, _, _, slots in bits])
-            counts[k] += np.bincount(cells, minlength=2 * SLOTS).reshape(SLOTS, 2).astype(np.uint32)
+def bit_counts(texts: list[bytes], counts: np.ndarray) -> None:
+    """Count the bits of all texts into ``counts[order, slot, bit]``."""
+    flat = counts.reshape(ORDERS, -1)
+    for group in _groups(texts):
+        for bit, _, _, slots in Spelling(group).bits():
+            for k in range(ORDERS):
+                np.add.at(flat[k], slots[k] * 2 + bit, np.ones((), dtype=counts.dtype))
 
 
 @dataclass
@@ -157,61 +180,73 @@ class Mixer:
         return cls(np.full((_GATES, ORDERS), 0.3), np.tile(np.stack([1 - chance, chance], axis=1) * 4, (256, 1, 1)))
 
     def mixed(self, guesses: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(g * w[gate] for g, w in zip(guesses, self.weights.T.astype(np.float32))), -_LIMIT, _LIMIT)
+        """The weighted sums of guesses for one place in the byte, which four gates share."""
+        first = gate[0] // 4 * 4
+        sums = np.einsum("gk,kn->gn", self.weights[first:first + 4].astype(np.float32), guesses)
+        return np.clip(sums[gate - first, np.arange(len(gate))], -_LIMIT, _LIMIT)
 
-    def refined(self, mixed: np.ndarray, node: np.ndarray) -> np.ndarray:
+    def refinements(self) -> np.ndarray:
+        """How often a set bit came true, by the bits before it and the strength of the guess."""
+        return (self.came_true[..., 1] / self.came_true.sum(axis=-1)).astype(np.float32).ravel()
+
+    def refined(self, mixed: np.ndarray, node: np.ndarray, refinements: np.ndarray) -> np.ndarray:
         """The final probability of a set bit."""
-        cell = self.came_true[node, self._bucket(mixed)]
-        return (1 / (1 + np.exp(-mixed)) + cell[:, 1] / cell.sum(axis=1)) / 2
+        return (1 / (1 + np.exp(-mixed)) + refinements[node * _BUCKETS + self._bucket(mixed)]) / 2
 
     @staticmethod
     def _bucket(mixed: np.ndarray) -> np.ndarray:
         return np.minimum(((mixed + _LIMIT) * (_BUCKETS / 2 / _LIMIT)).astype(np.int32), _BUCKETS - 1)
 
-    def learn(self, words: list[bytes], counts: np.ndarray) -> None:
-        """Adapt to training words, one group after another; a word's own counts are left out of its guesses."""
-        for step, group in enumerate(_groups(words)):
+    def learn(self, texts: list[bytes], counts: np.ndarray, step: int = 0) -> int:
+        """Adapt to training texts, one group after another, and return the next step; a bit's own count is left out of its guess."""
+        others = np.empty((ORDERS, SLOTS, 2), dtype=np.float32)
+        for bit in (0, 1):
+            others[..., bit] = _log(counts[..., 1] - np.minimum(bit, counts[..., 1])) - _log(counts[..., 0] - np.minimum(1 - bit, counts[..., 0]))
+        others = others.reshape(ORDERS, -1)
+        for step, group in enumerate(_groups(texts), step):
             rate = 2.0 / (1 + step) ** 0.5
             for bit, node, gate, slots in Spelling(group).bits():
-                one = bit.astype(np.uint32)
-                guesses = np.empty((ORDERS, len(bit)), dtype=np.float32)
-                for k in range(ORDERS):
-                    clear, set_ = counts[k][slots[k]].T
-                    guesses[k] = _LOG[np.minimum(set_ - np.minimum(one, set_), _MOST)] - _LOG[np.minimum(clear - np.minimum(1 - one, clear), _MOST)]
+                guesses = np.stack([others[k].take(slots[k] * 2 + bit) for k in range(ORDERS)])
                 mixed = self.mixed(guesses, gate)
-                cells = (node * _BUCKETS + self._bucket(mixed)) * 2 + one
+                cells = (node * _BUCKETS + self._bucket(mixed)) * 2 + bit
                 self.came_true += np.bincount(cells, minlength=self.came_true.size).reshape(self.came_true.shape)
-                error = one - 1 / (1 + np.exp(-mixed))
-                n = np.maximum(np.bincount(gate, minlength=_GATES), 1)
-                for k in range(ORDERS):
-                    self.weights[:, k] += rate * np.bincount(gate, weights=error * guesses[k], minlength=_GATES) / n
-
-    def log10_words(self, words: list[bytes], guesses: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word's spelling; ``guesses[order, slot]`` come from the counts."""
-        out = []
-        for group in _groups(words):
+                error = bit - 1 / (1 + np.exp(-mixed))
+                first = gate[0] // 4 * 4
+                for g in range(first, first + 4):
+                    here = gate == g
+                    self.weights[g] += rate * np.einsum("kn,n->k", guesses, error * here) / max(np.count_nonzero(here), 1)
+        return step + 1
+
+    def log10_words(self, texts: list[bytes], guesses: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word and end after what stands before it; ``guesses[order, slot]`` come from the counts."""
+        out, refinements = [], self.refinements()
+        for group in _groups(texts):
             spelling = Spelling(group)
             total = np.zeros(len(spelling.bytes))
             for bit, node, gate, slots in spelling.bits():
-                p = self.refined(self.mixed(np.stack([guesses[k][slots[k]] for k in range(ORDERS)]), gate), node)
+                p = self.refined(self.mixed(np.stack([guesses[k].take(slots[k]) for k in range(ORDERS)]), gate), node, refinements)
                 total += np.log10(np.where(bit == 1, p, 1 - p))
             out.append(np.add.reduceat(total, spelling.starts))
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def _log(count: np.ndarray) -> np.ndarray:
+    return np.log(count.astype(np.float32) + np.float32(0.3))
+
+
 def _guess(seen: np.ndarray) -> np.ndarray:
     """Log-odds of a set bit after counts of clear and set ones."""
-    return _LOG[np.minimum(seen[..., 1], _MOST)] - _LOG[np.minimum(seen[..., 0], _MOST)]
+    return _log(seen[..., 1]) - _log(seen[..., 0])
 
 
-def _fit_tables(vocabulary: DataFrame) -> np.ndarray:
-    """Sum up the bit counts of all training words: every task counts its share, tables are added piece by piece."""
+def _fit_tables(training: DataFrame) -> np.ndarray:
+    """Sum up the bit counts of all training texts: every task counts its share, tables are added piece by piece."""
     pieces = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((ORDERS, SLOTS, 2), dtype=np.uint32)
         for batch in batches:
-            bit_counts(batch.column(0).to_pylist(), counts)
+            bit_counts([running_text(t) for t in batch.column(0).to_pylist()], counts)
         flat = counts.reshape(pieces, -1)
         for i in range(pieces):
             if flat[i].any():
@@ -221,27 +256,28 @@ def _fit_tables(vocabulary: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for frame in frames:
             for piece, data in zip(frame.piece, frame.counts):
-                own = np.frombuffer(data, dtype=np.uint32)
+                own = np.frombuffer(data, dtype=np.uint32).astype(np.float64)
                 total[piece] = total[piece] + own if piece in total else own
         for piece, values in total.items():
-            yield pd.DataFrame({"piece": [piece], "counts": [values.tobytes()]})
+            yield pd.DataFrame({"piece": [piece], "counts": [values.astype(np.float32).tobytes()]})
 
-    rows = vocabulary.where("n > 0").select("word").mapInArrow(count, "piece long, counts binary") \
+    rows = training.mapInArrow(count, "piece long, counts binary") \
         .repartition(pieces // 4, "piece").mapInPandas(add, "piece long, counts binary").collect()
-    flat = np.zeros((pieces, ORDERS * SLOTS * 2 // pieces), dtype=np.uint32)
+    flat = np.zeros((pieces, ORDERS * SLOTS * 2 // pieces), dtype=np.float32)
     for r in rows:
-        flat[r.piece] = np.frombuffer(r.counts, dtype=np.uint32)
+        flat[r.piece] = np.frombuffer(r.counts, dtype=np.float32)
     return flat.reshape(ORDERS, SLOTS, 2)
 
 
-def _fit_mixer(vocabulary: DataFrame, tables) -> Mixer:
-    """Learn weights in every task over its share of the training words, and average them."""
+def _fit_mixer(training: DataFrame, tables) -> Mixer:
+    """Learn weights in every task over its share of the training texts, and average them."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n = Mixer.new(), 0
+        mixer, n, step = Mixer.new(), 0, 0
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            mixer.learn(words, tables.value)
-            n += len(words)
+            texts = [running_text(t) for t in batch.column(0).to_pylist()]
+            if texts:
+                step = mixer.learn(texts, tables.value, step)
+            n += sum(map(len, texts))
         if n:
             yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([mixer.weights.tobytes()], pa.binary()),
                                               pa.array([mixer.came_true.tobytes()], pa.binary())], ["n", "weights", "came_true"])
@@ -258,7 +294,7 @@ def _fit_mixer(vocabulary: DataFrame, tables) -> Mixer:
             yield pd.DataFrame({"n": [n], "weights": [(weights / n).tobytes()], "came_true": [came_true.tobytes()]})
 
     kind = "n long, weights binary, came_true binary"
-    learned = vocabulary.where("n > 0").select("word").mapInArrow(learn, kind)
+    learned = training.mapInArrow(learn, kind)
     rows = learned.repartition(8).mapInPandas(combine, kind).collect()
     if not rows:
         return Mixer.new()
@@ -295,35 +331,34 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     n_lines, again = sums.n or 0, sums.again or 0
     whole = again / (again + n_all) if again else 0.0  # how often a text goes on with a known line
 
-    counts = _fit_tables(vocabulary)
+    training = chosen.where("NOT held_out").select("text")
+    counts = _fit_tables(training)
     shared_counts = spark.sparkContext.broadcast(counts)
-    mixer = _fit_mixer(vocabulary, shared_counts)
+    mixer = _fit_mixer(training, shared_counts)
+    shared_counts.destroy()
     guesses = spark.sparkContext.broadcast(_guess(counts))
-    spelled = DISCOUNT * distinct / n_all if n_all else 1.0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column(1).to_numpy().astype(float)
-            spelling = 10.0 ** np.maximum(mixer.log10_words(batch.column(0).to_pylist(), guesses.value), -300)
-            p = np.log10(np.maximum(n - DISCOUNT, 0) / max(n_all, 1) + spelled * spelling)
-            yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(1), pa.array(p), pc.binary_length(batch.column(0))], ["key", "n", "p", "size"])
+    memory = MEMORY if n_all else 0.0
+    spelled = 1 - memory + memory * DISCOUNT * distinct / max(n_all, 1)
 
-    scored = vocabulary.mapInArrow(score, "key long, n long, p double, size int")
-    values = slices.select(F.col("slice").alias("part"), F.posexplode("keys").alias("at", "key")).join(scored, "key").select("part", "at", "n", "p", "size")
+    known_words = vocabulary.select("key", "n", F.octet_length("word").alias("size"))
+    values = slices.select(F.col("slice").alias("part"), F.posexplode("keys").alias("at", "key")).join(known_words, "key").select("part", "at", "n", "size")
     matched = held_lines.select("part", "at", "line").join(known_lines, "line") \
-        .select("part", "at", "n", F.lit(None).cast("double").alias("p"), F.lit(-1).alias("size"))
+        .select("part", "at", "n", F.lit(-1).alias("size"))
 
     def add_up(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         lines = words[words["size"] < 0]
         words = words[words["size"] >= 0].sort_values("at")
-        n, p = words.n.to_numpy(), words.p.to_numpy()
+        n = words.n.to_numpy()
         size = np.append(words["size"].to_numpy()[:-1] + 1, 1)  # the last one is the end
         base = np.log10((n + 1) / (n_all + distinct + 1))
         row = texts.iloc[0]
         tokens, sizes = _from_places(row.tokens), np.asarray(row.sizes)
         starts = np.cumsum(sizes) - sizes
         total = lambda v: np.add.reduceat(v[tokens], starts)
-        score = total(p + np.log10(1 - whole))
+        texts_again = [b" ".join([row.words[i] for i in tokens[a:a + k].tolist()]) for a, k in zip(starts.tolist(), sizes.tolist())]
+        spelling = 10.0 ** np.maximum(mixer.log10_words(texts_again, guesses.value), -300)
+        p = np.log10(memory * np.maximum(n - DISCOUNT, 0)[tokens] / max(n_all, 1) + spelled * spelling) + np.log10(1 - whole)
+        score = np.add.reduceat(p, starts)
         if len(lines):
             # A known line counts once as a whole instead of word by word, where that is likelier.
             known = np.zeros(lines["at"].max() + 1)
@@ -331,7 +366,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
             used, begin = np.asarray(row.line_tokens), np.asarray(row.line_starts)
             text_of = np.searchsorted(starts, begin, side="right") - 1
             end = np.minimum(np.append(begin[1:], len(tokens)), starts[text_of] + sizes[text_of] - 1)
-            upto = np.concatenate([[0], np.cumsum(p[tokens] + np.log10(1 - whole))])
+            upto = np.concatenate([[0], np.cumsum(p)])
             spelled_line = upto[end] - upto[begin]
             n_known = np.where(used < len(known), known[np.minimum(used, len(known) - 1)], 0)
             with np.errstate(divide="ignore"):
@@ -342,7 +377,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                              "n_known": total((n > 0).astype(np.int64)), "train_tokens": n_all, "base_score": total(base), "score": score,
                              "bits_per_byte": -score * np.log2(10) / total(size)})
 
-    return slices.select("slice", "doc_ids", "held_out", "sizes", "tokens", "line_tokens", "line_starts").groupBy("slice").cogroup(values.unionByName(matched).groupBy("part")) \
+    return slices.select("slice", "doc_ids", "held_out", "sizes", "tokens", "words", "line_tokens", "line_starts").groupBy("slice").cogroup(values.unionByName(matched).groupBy("part")) \
         .applyInPandas(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
                        "bits_per_byte double")
 

@@ -126,6 +126,16 @@ def test_next_byte_probabilities_add_up_to_one():
     assert spell(first).sum() < 1
 
 
+def test_words_are_guessed_from_the_words_before():
+    texts = [context_mixing.running_text(t) for t in ["Red apple", "green pear"] * 50]
+    counts = np.zeros((context_mixing.ORDERS, context_mixing.SLOTS, 2), dtype=np.uint32)
+    context_mixing.bit_counts(texts, counts)
+    mixer = context_mixing.Mixer.new()
+    mixer.learn(texts, counts)
+    after = lambda text: mixer.log10_words([context_mixing.running_text(text)], context_mixing._guess(counts))[1]
+    assert after("red apple") > after("green apple") + 0.5 and after("green pear") > after("red pear") + 0.5
+
+
 def test_shared_lines_stay_once(docs, no_docs, odd_texts):
     held = collections.defaultdict(set)
     for i, t in odd_texts.items():
