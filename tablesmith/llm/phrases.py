@@ -4,8 +4,9 @@
    the words before all sorted suffixes.  Extending all intervals by the word before them
    gives the phrases of one word more, with their counts; as an interval also lies inside that
    of the phrase without its last word, both shorter phrases are known for each.
-2. A first pass counts hashes of words and word pairs over all tasks.  A phrase can't be more
-   frequent than its pairs, so the second pass only writes out phrases of frequent pairs.
+2. One pass over the texts for each length adds up the counts of phrases' hashes over all tasks.  A
+   phrase can't be more frequent than its parts, so only those with frequent parts are counted.
+   A last pass writes out the frequent phrases themselves.
 3. The tasks' counts are added up, and phrases are cut in two and scored by how much more
    often the parts meet than their own counts suggest.
 
@@ -41,7 +42,7 @@ _IS_MARK = np.zeros(256, dtype=bool)
 _IS_MARK[list(PIECE_MARKS)] = True
 _BLANKED = np.where(_IS_MARK, 0x20, np.arange(256)).astype(np.uint8)
 _LOWER = bytes(range(256)).lower()
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 class SliceIndex:
@@ -51,7 +52,7 @@ class SliceIndex:
         self.data, self.starts = text_bytes(texts)
         hashes, first, self.at = word_hashes(_BLANKED[self.data], self.starts)
         names = groups.fill_null("und").dictionary_encode()
-        salts = np.array([zlib.crc32(g.encode()) for g in names.dictionary.to_pylist()], dtype=np.uint64) * _FACTORS[1]
+        salts = np.array([zlib.crc32(g.encode()) for g in names.dictionary.to_pylist()], dtype=np.uint64) * np.uint64(_FACTOR)
         self.groups, text_group = names.dictionary, names.indices.to_numpy()
         self.word_group = np.repeat(text_group, np.diff(first))
         hashes = hashes + salts[self.word_group]
@@ -68,8 +69,8 @@ class SliceIndex:
     def phrases(self, longest: int, keep: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The phrases of one word, two words and so on: the word ids of each phrase, and their counts.
 
-        ``keep`` tells which phrases of one and two words to go on with.  A longer phrase is given
-        if both phrases that lack one of its end words are.
+        ``keep`` tells which phrases to give.  Longer ones are looked at only if both phrases that lack
+        one of their end words are given.
         """
         first = self.symbols[self.suffixes]
         starts_anew = np.diff(first, prepend=-1) != 0
@@ -80,15 +81,22 @@ class SliceIndex:
             good = (ids >= 0).all(axis=1)
             if length > 1:
                 good &= kept[wider[begins]] & kept[wider[self.shorter[begins]]]
-            if length < 3:
-                good[good] = keep(ids[good])
+            good[good] = keep(ids[good])
             yield ids[good], np.diff(begins, append=len(interval))[good]
             kept, wider = good, interval
             interval = np.cumsum(starts_anew | (np.diff(wider[self.shorter], prepend=-1) != 0)) - 1
 
     def hashes(self, ids: np.ndarray) -> np.ndarray:
-        """A hash for each phrase of one or two words, the same in every slice."""
-        return (self.words[ids] * _FACTORS[:ids.shape[1]]).sum(axis=1, dtype=np.uint64) * _FACTORS[0]
+        """A hash for each phrase, the same in every slice."""
+        factors = np.array([pow(_FACTOR, 2 * k + 1, 1 << 64) for k in range(1, ids.shape[1] + 1)], dtype=np.uint64)
+        return (self.words[ids] * factors).sum(axis=1, dtype=np.uint64)
+
+    def frequent(self, marks: list[Broadcast]) -> Callable[[np.ndarray], np.ndarray]:
+        """Tell frequent phrases by their marks: the first for words and pairs, one more for each further word."""
+        def keep(ids: np.ndarray) -> np.ndarray:
+            level = max(ids.shape[1] - 2, 0)
+            return marked(marks[level].value, self.hashes(ids)) if level < len(marks) else np.ones(len(ids), dtype=bool)
+        return keep
 
     def texts(self, ids: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The groups and texts of phrases, lower-cased, with single spaces."""
@@ -113,35 +121,43 @@ def _sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of all words and pairs of words with their counts, dealt to buckets."""
-    hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+def _hash_counts(batches: Iterator[pa.RecordBatch], length: int, marks: list[Broadcast], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The counts of all phrases of ``length`` words (with pairs, of words too), dealt to buckets by their hashes.
+
+    The upper half of a hash chooses the bucket, the lower half is sent.
+    """
+    def handed_on() -> pa.RecordBatch:
+        found, n = summed(np.concatenate(hashes), np.concatenate(counts))
+        return dealt(found, buckets, low=found.astype(np.uint32), n=n)
+
+    hashes, counts = [], []
     for part in text_slices(batches, 1, SLICE_BYTES):
-        index = SliceIndex(part.column(1), part.column(0), 2)
-        for ids, n in index.phrases(2, lambda ids: np.ones(len(ids), dtype=bool)):
-            hashes, counts = np.append(hashes, index.hashes(ids)), np.append(counts, n.astype(np.uint32))
-        if len(hashes) > MOST_HELD:
-            hashes, counts = summed(hashes, counts)
-            yield dealt(hashes, buckets, hash=hashes, n=counts)
-            hashes, counts = hashes[:0], counts[:0]
-    hashes, counts = summed(hashes, counts)
-    yield dealt(hashes, buckets, hash=hashes, n=counts)
+        index = SliceIndex(part.column(1), part.column(0), length)
+        for ids, n in index.phrases(length, index.frequent(marks)):
+            if ids.shape[1] == length or length == 2:
+                hashes.append(index.hashes(ids))
+                counts.append(n.astype(np.uint32))
+        if sum(map(len, hashes)) > MOST_HELD:
+            yield handed_on()
+            hashes, counts = [], []
+    if hashes:
+        yield handed_on()
 
 
 def _frequent(bucket: pa.Table, least: int) -> pa.Table:
     """The hashes of one bucket that occur often enough."""
-    hashes, counts = summed(gathered(bucket, "hash", np.uint64), gathered(bucket, "n", np.uint32).astype(np.int64))
-    return pa.table({"hash": hashes[counts >= least].view(np.int64)})
+    low, counts = summed(gathered(bucket, "low", np.uint32), gathered(bucket, "n", np.uint32).astype(np.int64))
+    return pa.table({"low": low[counts >= least].astype(np.int64)})
 
 
-def _phrase_counts(batches: Iterator[pa.RecordBatch], longest: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The counts of phrases of frequent pairs; the phrase of no words has the number of all words."""
+def _phrase_counts(batches: Iterator[pa.RecordBatch], longest: int, marks: list[Broadcast]) -> Iterator[pa.RecordBatch]:
+    """The counts of frequent phrases; the phrase of no words has the number of all words."""
     for part in text_slices(batches, 1, SLICE_BYTES):
         index = SliceIndex(part.column(1), part.column(0), longest)
         names = ["lang", "phrase", "n"]
         totals = np.bincount(index.word_group, minlength=len(index.groups))
         yield pa.RecordBatch.from_arrays([index.groups, pa.array([""] * len(totals)), pa.array(totals)], names)
-        for ids, n in index.phrases(longest, lambda ids: marked(marks.value, index.hashes(ids))):
+        for ids, n in index.phrases(longest, index.frequent(marks)):
             yield pa.RecordBatch.from_arrays([*index.texts(ids), pa.array(n)], names)
 
 
@@ -155,10 +171,11 @@ def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    buckets = bucket_count(texts, "text")
-    pairs = texts.mapInArrow(partial(_pair_counts, buckets=buckets), "bucket int, hash binary, n binary")
-    frequent = pairs.groupBy("bucket").applyInArrow(lambda bucket: _frequent(bucket, least), "hash long")
-    marks = spark.sparkContext.broadcast(marks_of(frequent, F.col("hash")))
+    buckets, marks = bucket_count(texts, "text"), []
+    for length in range(2, longest + 1):
+        counts = texts.mapInArrow(partial(_hash_counts, length=length, marks=list(marks), buckets=buckets), "bucket int, low binary, n binary")
+        frequent = counts.groupBy("bucket").applyInArrow(lambda bucket: _frequent(bucket, least), "low long")
+        marks.append(spark.sparkContext.broadcast(marks_of(frequent, F.col("low"))))
     found = texts.mapInArrow(partial(_phrase_counts, longest=longest, marks=marks), "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
