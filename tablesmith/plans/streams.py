@@ -36,4 +36,4 @@ def stream_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     src = _path(folder, "readings")
     schema = spark.read.parquet(f"{folder.rstrip('/')}/readings.parquet").schema
-    return _daily(spark, src, schema, table_path(spark, "stream_daily_totals", folder))
+    return _daily(spark, src, schema, table_path(spark, "stream_daily_totals", folder, "readings and first records"))

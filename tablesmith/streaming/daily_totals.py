@@ -1,71 +1,51 @@
 """Maintain daily totals per series from readings as they arrive, with a lateness limit.
 
-Readings arrive in ``recorded_at`` order (ties by ``reading_id``).  A reading
-is dropped as too late when its day is more than ``max_late_days`` before the
-latest day of any earlier reading.  The only state carried between batches
-is that latest day, saved per batch; each batch writes the totals it adds per
-series and day, and the table sums them.  Days older than the lateness limit
-can no longer change.
+A reading is dropped as too late when its day is more than ``max_late_days`` before the
+latest day of any reading recorded earlier (ties by ``reading_id``).  Only this order counts:
+files may arrive in any other, and a reading from a late file can still show that one
+counted before was too late.
+
+So each batch saves when every day was first recorded, one small row a day.  From these rows
+follows until when readings of any day count, and readings that came after that are dropped,
+now or when the totals are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import iso_date
-from tablesmith.storage import reliable_checkpoint
 from tablesmith.streaming._batches import read_batches, run_available, write_batch
 
-DELTA_SCHEMA = "series string, day date, total double, n_values long, n_readings long"
-LATEST_SCHEMA = "latest date"
+READING_SCHEMA = "series string, day date, value double, recorded struct<recorded_at: timestamp, reading_id: long>"
+FIRST_SCHEMA = "day date, recorded struct<recorded_at: timestamp, reading_id: long>"
 
-# monotonically_increasing_id() keeps the row index in its lower 33 bits.
-_ROW_BITS = 33
 
+def _in_time(readings: DataFrame, firsts: DataFrame, max_late_days: int) -> DataFrame:
+    """The readings recorded before any whose day is more than ``max_late_days`` later.
 
-def prefix_max_before(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
-    """Add the maximum of ``value`` over all earlier rows in ``order`` (null for the first row).
-
-    Rows are range-partitioned and sorted once; each partition's maximum and
-    the maxima of all earlier partitions come from a table with one row per
-    partition, so no step gathers the batch into one task.
+    ``firsts`` tells when days were first recorded.  The window sees one row per calendar day.
     """
-    sorted_df = reliable_checkpoint(df.orderBy(*order))
-    tagged = sorted_df.withColumn("__pid", F.spark_partition_id()) \
-        .withColumn("__idx", F.monotonically_increasing_id())
-    parts = tagged.groupBy("__pid").agg(F.max(value).alias("__pmax"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.broadcast(parts.withColumn("__carry", F.max("__pmax").over(before)).select("__pid", "__carry"))
-    local = Window.partitionBy("__pid").orderBy("__idx").rowsBetween(Window.unboundedPreceding, -1)
-    return tagged.withColumn("__local", F.max(value).over(local)).join(carry, "__pid") \
-        .withColumn(name, F.greatest("__local", "__carry")) \
-        .drop("__pid", "__idx", "__local", "__carry")
+    number: Column = F.unix_date("day")
+    later = Window.orderBy(number).rangeBetween(max_late_days + 1, Window.unboundedFollowing)
+    days = firsts.groupBy("day").agg(F.min("recorded").alias("first"))
+    limits = days.select("day", F.min("first").over(later).alias("__until"))
+    return readings.join(limits, "day").where(F.col("__until").isNull() | (F.col("recorded") < F.col("__until"))).drop("__until")
 
 
 def totals_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, max_late_days: int) -> None:
-    # Each batch saves the latest day so far, so only the previous batch's value is read.
-    latest_log = read_batches(spark, f"{out}/latest", LATEST_SCHEMA, upto=batch_id - 1) \
-        .where(F.col("batch_id") == batch_id - 1)
-    carried = latest_log.agg(F.max("latest").alias("m")).scalar()
-    valid = batch.select("reading_id", "recorded_at", "series", iso_date(F.col("day")).alias("day"), "value") \
+    valid = batch.select("series", iso_date(F.col("day")).alias("day"), "value", F.struct("recorded_at", "reading_id").alias("recorded")) \
         .where(F.col("day").isNotNull())
-    ranked = prefix_max_before(valid, [F.col("recorded_at"), F.col("reading_id")], "day", "__before")
-    latest_before = F.greatest(F.col("__before"), carried)
-    kept = ranked.where(latest_before.isNull() | (F.col("day") >= F.date_sub(latest_before, max_late_days)))
-    delta = kept.groupBy("series", "day").agg(
-        F.sum("value").alias("total"), F.count("value").alias("n_values"),
-        F.count(F.lit(1)).alias("n_readings"))
-    write_batch(delta, f"{out}/deltas", batch_id)
-    newest = valid.agg(F.max("day").alias("d")).select(F.greatest(F.col("d"), carried).alias("latest"))
-    write_batch(newest, f"{out}/latest", batch_id)
+    write_batch(valid.groupBy("day").agg(F.min("recorded").alias("recorded")), f"{out}/firsts", batch_id)
+    firsts = read_batches(spark, f"{out}/firsts", FIRST_SCHEMA, upto=batch_id)
+    write_batch(_in_time(valid, firsts, max_late_days), f"{out}/readings", batch_id)
 
 
-def current_totals(spark: SparkSession, out: str) -> DataFrame:
-    deltas = read_batches(spark, f"{out}/deltas", DELTA_SCHEMA)
-    return deltas.groupBy("series", "day").agg(
-        F.when(F.sum("n_values") > 0, F.sum("total")).alias("total"),
-        F.sum("n_readings").alias("n_readings"))
+def current_totals(spark: SparkSession, out: str, max_late_days: int = 60) -> DataFrame:
+    readings = read_batches(spark, f"{out}/readings", READING_SCHEMA)
+    counted = _in_time(readings, read_batches(spark, f"{out}/firsts", FIRST_SCHEMA), max_late_days)
+    return counted.groupBy("series", "day").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_readings"))
 
 
 def stream_daily_totals(spark: SparkSession, source: str, schema, out: str, max_late_days: int = 60,
@@ -77,4 +57,4 @@ def stream_daily_totals(spark: SparkSession, source: str, schema, out: str, max_
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: totals_batch(spark, df, bid, out, max_late_days))
     run_available(writer, f"{out}/checkpoint")
-    return current_totals(spark, out)
+    return current_totals(spark, out, max_late_days)

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.sources import lines as csvlines
@@ -68,14 +69,18 @@ def _brute_daily(rows, max_late=60):
     return {k: v for k, v in totals.items()}
 
 
-def test_daily_totals_stream_restarts(spark):
+@pytest.mark.parametrize("times", [(1000, 2000, 3000), (1000, 1000, 1000), (3000, 2000, 1000)], ids=["in order", "together", "reversed"])
+def test_daily_totals_stream_restarts(spark, times):
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     batches = _readings_batches()
     schema = "reading_id long, series string, day string, value double, recorded_at timestamp"
     _write(src, 0, _readings_table(batches[0]))
     _write(src, 1, _readings_table(batches[1]))
+    for i, t in enumerate(times[:2]):  # files are taken in order of their modification times
+        os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (t, t))
     stream_daily_totals(spark, src, schema, out, max_files_per_trigger=1).count()
     _write(src, 2, _readings_table(batches[2]))
+    os.utime(os.path.join(src, "part-002.parquet"), (times[2], times[2]))
     result = stream_daily_totals(spark, src, schema, out, max_files_per_trigger=1)
     got = {(r.series, r.day): (r.total, r.n_readings) for r in result.collect()}
     want = _brute_daily([r for b in batches for r in b])
