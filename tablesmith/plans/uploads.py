@@ -73,6 +73,14 @@ def column_types(cells: DataFrame) -> DataFrame:
     return agg.withColumn("inferred_type", inferred)
 
 
+def upload_columns(lines: DataFrame) -> DataFrame:
+    """:func:`column_types` for every header position, also of uploads without a single data line."""
+    heads = csvlines.header_names(lines).select("upload_id", F.posexplode("header").alias("col_pos", "col_name"))
+    types = column_types(csvlines.cells(lines)).drop("col_name")
+    return heads.join(types, ["upload_id", "col_pos"], "left") \
+        .fillna(0, ["non_null", "distinct_values"]).fillna("double", ["inferred_type"])
+
+
 def _role(name: str = "col_name") -> tuple:
     low = F.lower(F.col(name))
     role = (F.when(low.isin(*roles.LONGITUDE_NAMES) | low.isin(*roles.LATITUDE_NAMES), F.lit(roles.DIMENSION))
@@ -86,24 +94,58 @@ def _role(name: str = "col_name") -> tuple:
 
 
 def upload_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    types = column_types(csvlines.cells(upload_lines(spark, folder)))
+    types = upload_columns(upload_lines(spark, folder))
     return types.select("upload_id", "col_pos", "col_name", F.col("non_null").cast("long"), "inferred_type")
 
 
 def upload_column_roles(spark: SparkSession, folder: str) -> DataFrame:
-    types = column_types(csvlines.cells(upload_lines(spark, folder)))
+    types = upload_columns(upload_lines(spark, folder))
     role, geo_tag = _role()
     return types.select("upload_id", "col_pos", "col_name", role.alias("role"), geo_tag.alias("geo"))
 
 
 def upload_profile(spark: SparkSession, folder: str) -> DataFrame:
     lines = upload_lines(spark, folder)
-    types = column_types(csvlines.cells(lines))
+    types = upload_columns(lines)
     rows = csvlines.kept_lines(lines).groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
     role, _ = _role()
-    return types.join(rows, "upload_id", "inner").select(
+    return types.join(rows, "upload_id", "left").select(
         "upload_id", "col_pos", "col_name", role.alias("role"),
-        F.col("distinct_values").cast("long"), F.col("rows").cast("long"))
+        F.col("distinct_values").cast("long"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
+def upload_chart_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The charts that each upload's columns allow."""
+    return roles.possible_charts(upload_column_roles(spark, folder), ["upload_id"])
+
+
+def repeated_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Uploads whose lines all equal an earlier upload's: ``upload_id, file_name, original_id, n_lines``.
+
+    Each upload gets a digest that adds up hashes of its numbered lines, so neither the lines' order of
+    arrival nor a hot file needs a sort.  Uploads with the digest of an earlier one are then compared with
+    it line by line.
+    """
+    distinct = lines.select("upload_id", "line_no", "line").dropDuplicates(["upload_id", "line_no"])
+    total = lambda salt: F.sum(F.xxhash64(F.lit(salt), "line_no", "line").cast("decimal(38,0)"))
+    digests = distinct.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_lines"), total(1).alias("d1"), total(2).alias("d2"))
+    known = digests.join(uploads.select("upload_id", "file_name", "uploaded_at"), "upload_id")
+    same = ["n_lines", "d1", "d2"]
+    firsts = known.groupBy(*same).agg(F.min(F.struct("uploaded_at", "upload_id")).alias("first"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select(*same, F.col("first.upload_id").alias("original_id"))
+    pairs = known.join(firsts, same).where("upload_id <> original_id").select("upload_id", "file_name", "original_id", "n_lines")
+
+    copies = distinct.join(pairs, "upload_id")
+    originals = distinct.select(F.col("upload_id").alias("original_id"), "line_no", F.col("line").alias("original_line")) \
+        .join(pairs.select("original_id").distinct(), "original_id", "left_semi")
+    return copies.join(originals, ["original_id", "line_no"]).where("line = original_line") \
+        .groupBy("upload_id", "file_name", "original_id", "n_lines").agg(F.count(F.lit(1)).alias("equal")) \
+        .where("equal = n_lines").select("upload_id", "file_name", "original_id", "n_lines")
+
+
+def reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that repeat an earlier upload, so that totals can leave them out."""
+    return repeated_uploads(load(spark, folder, "uploads"), upload_lines(spark, folder))
 
 
 def upload_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,3 +365,16 @@ SELECT p.region, ids.region_id, COALESCE(SUM(pop), 0)::BIGINT AS population,
        COUNT(DISTINCT municipality) AS municipalities
 FROM p LEFT JOIN ids ON p.region = ids.name WHERE p.region IS NOT NULL GROUP BY p.region, ids.region_id
 """
+
+
+REPEATED_UPLOADS_SQL = """
+WITH contents AS (
+  SELECT upload_id, list((line_no, line) ORDER BY line_no) AS content
+  FROM (SELECT DISTINCT upload_id, line_no, line FROM upload_lines) GROUP BY upload_id
+), known AS (
+  SELECT u.upload_id, u.file_name, c.content,
+         first_value(u.upload_id) OVER (PARTITION BY c.content ORDER BY u.uploaded_at, u.upload_id) AS original_id
+  FROM uploads u JOIN contents c ON u.upload_id = c.upload_id
+)
+SELECT upload_id, file_name, original_id, len(content) AS n_lines FROM known WHERE upload_id <> original_id
+"""

@@ -17,6 +17,8 @@ Rule 4 looks at every row, in one aggregate pass over all text columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,3 +138,48 @@ def declared_roles(df: DataFrame) -> dict[str, str]:
 
 def measures(df: DataFrame) -> list[str]:
     return [c for c, r in declared_roles(df).items() if r == MEASURE]
+
+
+#: What a chart needs: dimensions, measures and dates among its columns, and whether both coordinates.
+#: Coordinate columns are dimensions too.
+CHART_NEEDS = {
+    "bar": (1, 1, 0, False),
+    "pie": (1, 1, 0, False),
+    "histogram": (0, 1, 0, False),
+    "box": (0, 1, 0, False),
+    "scatter": (0, 2, 0, False),
+    "bubble": (0, 2, 0, False),
+    "histogram_2d": (0, 2, 0, False),
+    "line": (0, 1, 1, False),
+    "bubble_map": (3, 0, 0, True),
+    "density_map": (3, 0, 0, True),
+    "scatter_map": (3, 0, 0, True),
+}
+
+
+def possible_charts(columns: DataFrame, table: Sequence[str] = ()) -> DataFrame:
+    """The charts that tables' columns allow, by their roles alone: the ``table`` columns and ``chart``.
+
+    ``columns`` has one row for each column of a table, with its ``role`` and ``geo`` tag; ``table``
+    names the columns that tell tables apart.  All tables are looked at in one grouped aggregate.
+    """
+    has = lambda role: F.count_if(F.col("role") == role)
+    counts = columns.groupBy(*table).agg(
+        has(DIMENSION).alias("__dimensions"), has(MEASURE).alias("__measures"), has(DATE).alias("__dates"),
+        (F.count_if(F.col("geo") == LATITUDE) * F.count_if(F.col("geo") == LONGITUDE) > 0).alias("__placed"))
+    charts = [F.when((F.col("__dimensions") >= dimensions) & (F.col("__measures") >= measures) & (F.col("__dates") >= dates)
+                     & (F.col("__placed") | F.lit(not placed)), F.lit(chart))
+              for chart, (dimensions, measures, dates, placed) in CHART_NEEDS.items()]
+    return counts.select(*table, F.explode(F.array_compact(F.array(*charts))).alias("chart"))
+
+
+def require_chart_roles(df: DataFrame, chart: str, columns: Sequence[str]) -> None:
+    """Raise a ValueError unless the chosen columns of ``df`` have the roles that ``chart`` needs."""
+    if chart not in CHART_NEEDS:
+        raise ValueError(f"unknown chart {chart!r}; choose from {', '.join(CHART_NEEDS)}")
+    found = infer_roles(df.select(*[quoted(c) for c in dict.fromkeys(columns)]))
+    if possible_charts(found).where(F.col("chart") == chart).isEmpty():
+        dimensions, measures, dates, placed = CHART_NEEDS[chart]
+        needs = [f"{n} {what}{'s' * (n > 1)}" for n, what in ((dimensions, "dimension"), (measures, "measure"), (dates, "date")) if n]
+        has = ", ".join(f"{r['column']} ({r['role']})" for r in found.collect())
+        raise ValueError(f"a {chart} chart needs {' and '.join(needs)}{' with both coordinates' * placed}; got {has}")
