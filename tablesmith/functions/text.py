@@ -48,6 +48,11 @@ def trim_spaces(c: Column | str) -> Column:
     return F.btrim(col_of(c), F.lit(" "))
 
 
+def tidy_spaces(c: Column | str) -> Column:
+    """Text without spaces at its ends and with single spaces inside."""
+    return F.regexp_replace(trim_spaces(c), " {2,}", " ")
+
+
 def is_integer_text(c: Column | str) -> Column:
     return trim_spaces(c).rlike(INTEGER_PATTERN)
 
@@ -130,3 +135,33 @@ def parse_period(c: Column | str, order: str = "auto", year_pivot: int = 69) ->
     if order != "auto":
         raise ValueError(f"unknown date order {order!r}")
     return F.when(t.rlike(_YMD), ymd).when(t.rlike(_DMY), dmy)
+
+
+#: English month names, in order; their first three letters are accepted too.
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december")
+_DAY, _MONTH, _YEAR, _BETWEEN = r"(\d{1,2})", r"([A-Za-z]{3,9})", r"(\d{4}|\d{2})", r"[-/., ]{1,2}"
+
+
+def parse_named_date(c: Column | str, order: str = "dmy", year_pivot: int = 69) -> Column:
+    """Calendar date from text with an English month name: ``2 Apr 2021``, ``April-02-2021``, ``2021/Apr/2``.
+
+    ``order`` is ``dmy``, ``mdy`` or ``ymd``, as the whole file has it.  Text in another order, impossible
+    dates and months in digits give null.
+    """
+    if sorted(order) != ["d", "m", "y"]:
+        raise ValueError(f"unknown date order {order!r}")
+    pattern = "^" + _BETWEEN.join({"d": _DAY, "m": _MONTH, "y": _YEAR}[part] for part in order) + "$"
+    t = trim_spaces(c)
+    day, name, year = (F.regexp_extract(t, pattern, order.index(part) + 1) for part in "dmy")
+    spellings = [(text, i) for i, month in enumerate(MONTHS, 1) for text in dict.fromkeys((month, month[:3]))]
+    number = F.try_element_at(F.create_map(*[F.lit(x) for pair in spellings for x in pair]), F.lower(name))
+    return F.when(t.rlike(pattern), _make(_full_year(year, year_pivot), number.cast("string"), day))
+
+
+#: The characters that windows-1252 has at the bytes 0x80 to 0x9F; five of these bytes have none.
+_WINDOWS = {0x80 + i: c for i, c in enumerate("€\0‚ƒ„…†‡ˆ‰Š‹Œ\0Ž\0\0‘’“”•–—˜™š›œ\0žŸ") if c != "\0"}
+
+
+def windows_text(c: Column | str) -> Column:
+    """Text of a windows-1252 file that was read as ISO-8859-1: the same but for the bytes 0x80 to 0x9F."""
+    return F.translate(col_of(c), "".join(map(chr, _WINDOWS)), "".join(_WINDOWS.values()))

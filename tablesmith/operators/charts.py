@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import iso_date, quoted
@@ -203,9 +203,8 @@ def quartiles_bracketed(df: DataFrame, measure: str, group: Sequence[str] = (),
         F.when((F.col("v") >= F.col(f"__{name}_lo")) & (F.col("v") <= F.col(f"__{name}_hi")), F.lit(name))
         for name in names])).alias("__t")).where(F.col("__t").isNotNull()) \
         .groupBy(*g, "__t", "v").agg(F.count(F.lit(1)).alias("count"))
-    # Each bracket holds about 4 n / accuracy distinct values at most, so this window is bounded.
-    w = Window.partitionBy(*g, "__t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("__cum", F.sum("count").over(w))
+    # A bracket's values grow with its group, so they are counted up by many tasks too.
+    inside = running_total(inside, [F.col("v").asc()], [*group, "__t"], "count", "__cum")
     info = _join_groups(targets, below, group)
     ranked = _join_groups(inside, info, group)
     aggs, checks = [F.first("n").alias("n")], []

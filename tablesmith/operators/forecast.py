@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith._shipping import ship_module
-from tablesmith.functions.text import iso_date, quoted
+from tablesmith.functions.text import iso_date, nan_to_null, quoted
 from tablesmith.operators import arima
 from tablesmith.operators._common import as_list, require_columns, spread
 
@@ -56,6 +56,25 @@ def fill_missing_days(daily: DataFrame, keys: str | Sequence[str], date: str = "
         .withColumn(value, F.coalesce(quoted(value), F.lit(fill)))
 
 
+def clean_daily_series(readings: DataFrame, series: str, day: str, value: str) -> DataFrame:
+    """One row for every calendar day of each series: ``series, day, value, filled``.
+
+    ``day`` is a date column.  Readings equal in series, day and value were sent twice and count once; the
+    rest of a day is added up.  Days between known ones lie on the straight line between their neighbours
+    and are marked ``filled``.  Missing values and days are ignored.
+    """
+    known = readings.select(quoted(series).alias("series"), quoted(day).alias("day"), nan_to_null(quoted(value)).alias("value")) \
+        .dropna().distinct().groupBy("series", "day").agg(F.sum("value").alias("value"))
+    # A series has one row per known day here, however many readings it has.
+    after = Window.partitionBy("series").orderBy("day")
+    steps = known.withColumns({"__day": F.lead("day").over(after), "__value": F.lead("value").over(after)}) \
+        .withColumn("__days", F.coalesce(F.date_diff("__day", "day"), F.lit(1)))
+    spread_out = steps.withColumn("__i", F.explode(F.sequence(F.lit(0), F.col("__days") - 1)))
+    between = F.col("value") + (F.col("__value") - F.col("value")) * F.col("__i") / F.col("__days")
+    return spread_out.select("series", F.date_add("day", F.col("__i")).alias("day"), F.when(F.col("__i") == 0, F.col("value")).otherwise(between).alias("value"),
+                             (F.col("__i") > 0).alias("filled"))
+
+
 def seasonal_difference(daily: DataFrame, keys: str | Sequence[str], date: str = "day",
                         value: str = "total", interval: int = 7) -> DataFrame:
     """``diff = value[i] - value[i - interval]`` per series in date order, counted in rows.

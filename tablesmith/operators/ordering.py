@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import quoted
@@ -73,6 +73,30 @@ def page_rows(df: DataFrame, by: Sequence, page: int = 0, size: int = 8,
     return top.withColumn(row_col, (F.row_number().over(w) - 1).cast("int"))
 
 
+def save_pages(df: DataFrame, by: Sequence, path: str, range_rows: int = 1_000_000) -> None:
+    """Save a table for browsing in one order: sorted once, numbered, and filed in ranges of ``range_rows`` rows.
+
+    :func:`read_page` then reads the one or two ranges that a page lies in, however deep it is.
+    """
+    placed = with_position(df, sort_keys(df, by), name="__row")
+    placed.withColumn("__range", F.floor((F.col("__row") - 1) / range_rows)) \
+        .write.mode("overwrite").partitionBy("__range").parquet(path)
+
+
+def read_page(spark: SparkSession, path: str, page: int, size: int = 8, row_col: str = "page_row", range_rows: int = 1_000_000) -> DataFrame:
+    """One zero-based page of a table saved by :func:`save_pages`; -1 is the last page, -2 the one before it.
+
+    ``range_rows`` is what the table was saved with.
+    """
+    rows = spark.read.parquet(path)
+    if page < 0:
+        page += -(-(rows.agg(F.max("__row")).first()[0] or 0) // size)
+    first = page * size
+    held = rows.where(F.col("__range").between(first // range_rows, (first + size - 1) // range_rows))
+    return held.where(F.col("__row").between(first + 1, first + size)).orderBy("__row") \
+        .withColumn(row_col, (F.col("__row") - 1 - first).cast("int")).drop("__row", "__range")
+
+
 def with_position(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
                   name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order``, restarting for each ``partition_by`` group.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith import roles
-from tablesmith.functions.text import nan_to_null, parse_decimal, parse_period
+from tablesmith.functions.text import nan_to_null, parse_decimal, parse_period, tidy_spaces
 from tablesmith.operators import aggregates, charts, columns, filters, geo, missing, ordering, profile
 from tablesmith.storage import save_table, table_path
 from tablesmith.tables import load
@@ -19,6 +19,10 @@ TEXT_COLUMNS = ["source", "breakdown", "sector", "country", "region", "period",
 FREQUENCY_COLUMNS = TEXT_COLUMNS + ["obs_id", "year", "quantity", "estimated"]
 
 
+#: Text columns whose values are drawn as bars, colours or places.
+LABEL_COLUMNS = ["breakdown", "sector", "country", "region", "unit"]
+
+
 def observations(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "observations")
 
@@ -160,6 +164,22 @@ def browse_page(spark: SparkSession, folder: str) -> DataFrame:
     return page.select("page_row", "obs_id", "country", "amount", "period")
 
 
+def browse_last_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The last page of the whole working table by load time, read from the table saved in that order."""
+    obs = observations(spark, folder).select("obs_id", "source", "loaded_at")
+    path = table_path(spark, "observations_by_load_time", folder)
+    ordering.save_pages(obs, ["loaded_at", "obs_id"], path)
+    return ordering.read_page(spark, path, -1).select("page_row", "obs_id", "source", "loaded_at")
+
+
+def label_standardisation(spark: SparkSession, folder: str) -> DataFrame:
+    """One spelling for labels that differ only in case or spaces; the replaced spellings are kept for review."""
+    rows = observations(spark, folder).select("obs_id", "source", *LABEL_COLUMNS).dropDuplicates(["obs_id"])
+    tidy = save_table(rows.withColumns({c: tidy_spaces(c) for c in LABEL_COLUMNS}), table_path(spark, "tidy_labels", folder))
+    replaced = save_table(columns.spellings_to_replace(tidy, LABEL_COLUMNS), table_path(spark, "replaced_spellings", folder))
+    return save_table(columns.replace_spellings(tidy, replaced, LABEL_COLUMNS), table_path(spark, "standard_labels", folder))
+
+
 # ---- aggregation and profiling --------------------------------------------
 
 def group_aggregates(spark: SparkSession, folder: str) -> DataFrame:

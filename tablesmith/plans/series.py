@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.text import iso_date, nan_to_null
+from tablesmith.functions.text import iso_date, nan_to_null, parse_period
 from tablesmith.operators import forecast as fc
 from tablesmith.plans.uploads import upload_daily_series
 from tablesmith.storage import save_table, table_path
@@ -23,6 +23,12 @@ def daily_series_totals(spark: SparkSession, folder: str) -> DataFrame:
     return readings_daily(spark, folder).select("series", "day", "total", "n_readings")
 
 
+def daily_series_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series with re-sent readings counted once and missing days filled, so that seven rows are a week."""
+    readings = load(spark, folder, "readings").withColumn("day", parse_period("day"))
+    return save_table(fc.clean_daily_series(readings, "series", "day", "value"), table_path(spark, "clean_daily_series", folder))
+
+
 def seasonal_difference(spark: SparkSession, folder: str) -> DataFrame:
     return fc.seasonal_difference(readings_daily(spark, folder), "series", "day", "total", INTERVAL)
 

@@ -8,6 +8,8 @@ into typed tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from tablesmith.functions.text import (
     parse_decimal,
     trim_spaces,
 )
-from tablesmith.operators import geo, profile
+from tablesmith.operators import columns, geo, profile
 from tablesmith.sources import lines as csvlines
+from tablesmith.sources.csv import read_sheets
 from tablesmith.storage import save_table, table_path
 from tablesmith.tables import load
 
@@ -156,6 +159,29 @@ def upload_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("pct_of_max", F.lit(100.0) * F.col("count") / F.col("__top")).drop("__top")
 
 
+# ---- sheets that arrive as files ----------------------------------------------
+
+def edit_daily_sheets(spark: SparkSession, folders: dict[str, str], out: str) -> DataFrame:
+    """Load daily sheets whose dates have month names, keep ``upload_id, day, reading``, and save them to ``out``.
+
+    ``folders`` names a folder of files for each order of day, month and year (see :func:`cast_to_date`).
+    """
+    edited = []
+    for order, path in folders.items():
+        sheet = columns.drop_column(read_sheets(spark, path, SERIES_HEADER), "series")
+        sheet = columns.rename_column(sheet, "value", "reading")
+        dated = columns.cast_to_date(sheet, "date", order, new="day", month_names=True)
+        edited.append(dated.select("upload_id", "day", parse_decimal("reading").alias("reading")))
+    return save_table(reduce(DataFrame.unionByName, edited), out)
+
+
+def load_legacy_points(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load point sheets that a spreadsheet saved in windows-1252 into one typed table, saved to ``out``."""
+    sheet = read_sheets(spark, path, POINTS_HEADER, "windows-1252")
+    numbers = [parse_decimal(c).alias(c) for c in ("lat", "lon", "weight")]
+    return save_table(sheet.select("upload_id", "label", *numbers), out)
+
+
 # ---- known sheet shapes ------------------------------------------------------
 
 def spending_rows(lines: DataFrame) -> DataFrame:
