@@ -25,6 +25,7 @@ from tablesmith.functions.text import (
 from tablesmith.operators import columns, geo, profile
 from tablesmith.sources import lines as csvlines
 from tablesmith.sources.csv import read_sheets
+from tablesmith.sources.gazetteer import region_names
 from tablesmith.storage import save_table, table_path
 from tablesmith.tables import load
 
@@ -122,6 +123,30 @@ def upload_chart_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return roles.possible_charts(upload_column_roles(spark, folder), ["upload_id"])
 
 
+def location_columns(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """The column of each upload that holds place names: ``upload_id, col_pos, col_name, gazetteer, n_cells, n_matched``.
+
+    ``names`` lists ``gazetteer, name``.  A column qualifies if half of its cells at least equal a name; the one with
+    the most such cells wins, then the first column, then the first gazetteer by name.
+    """
+    column = ["upload_id", "col_pos", "col_name"]
+    values = cells.where("value IS NOT NULL").groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = values.groupBy(*column).agg(F.sum("n").alias("n_cells"))
+    known = names.distinct().withColumnRenamed("name", "value")
+    matched = values.join(known, "value").groupBy(*column, "gazetteer").agg(F.sum("n").alias("n_matched"))
+    fit = matched.join(totals, column).where(2 * F.col("n_matched") >= F.col("n_cells"))
+    order = F.struct((-F.col("n_matched")).alias("rank"), "col_pos", "gazetteer", "col_name", "n_cells", "n_matched")
+    return fit.groupBy("upload_id").agg(F.min(order).alias("best")) \
+        .select("upload_id", *[F.col(f"best.{c}").alias(c) for c in ("col_pos", "col_name", "gazetteer", "n_cells", "n_matched")])
+
+
+def upload_location_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each uploaded file names its countries or regions, so that a map needs no question."""
+    countries = load(spark, folder, "countries").select(F.lit("countries").alias("gazetteer"), F.explode(F.array("admin", "iso_a3")).alias("name"))
+    regions = region_names(load(spark, folder, "regions")).select(F.lit("regions").alias("gazetteer"), "name")
+    return location_columns(csvlines.cells(upload_lines(spark, folder)), countries.unionByName(regions))
+
+
 def repeated_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Uploads whose lines all equal an earlier upload's: ``upload_id, file_name, original_id, n_lines``.
 
@@ -219,8 +244,6 @@ def spending_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_upload_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Population per region over all municipality sheets, linked to the region gazetteer by any name."""
-    from tablesmith.sources.gazetteer import region_names
-
     s = csvlines.sheet(upload_lines(spark, folder), POPULATION_HEADER, ["region", "municipality", "population"])
     pop = F.when(trim_spaces(F.col("population")).rlike(INTEGER_PATTERN),
                  trim_spaces(F.col("population")).try_cast("long"))

@@ -64,3 +64,12 @@ def test_wrong_roles_raise(spark):
         roles.require_chart_roles(df, "scatter", ["name", "amount"])
     with pytest.raises(ValueError, match="unknown chart"):
         roles.require_chart_roles(df, "radar", ["name"])
+
+
+def test_columns_of_places(spark):
+    texts = {1: ["XA", "Alba", None, "x"], 2: ["Alba", "Borga"], 3: ["x", "y", "Alba"], 4: ["Borga", "Borga"]}
+    cells = [(u, 1, "place", v) for u, values in texts.items() for v in values] + [(2, 0, "code", "XA"), (2, 0, "code", "XB"), (4, 2, "other", "Borga")]
+    df = spark.createDataFrame(cells, "upload_id long, col_pos int, col_name string, value string")
+    names = [("countries", "Alba"), ("countries", "XA"), ("countries", "XB"), ("regions", "Borga"), ("regions", "Alba"), ("regions", "Borga")]
+    got = up.location_columns(df, spark.createDataFrame(names, "gazetteer string, name string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, "place", "countries", 3, 2), (2, 0, "code", "countries", 2, 2), (4, 1, "place", "regions", 2, 2)]
