@@ -115,25 +115,22 @@ def test_language_model_counts_and_beats_them(docs, no_docs, odd_texts):
     assert context_mixing.score_texts(no_docs, F.lit(False)).count() == 0
 
 
-def test_next_byte_probabilities_add_up_to_one():
-    counts = np.zeros((context_mixing.ORDERS, context_mixing.SLOTS, 2), dtype=np.uint32)
-    context_mixing.bit_counts([b"anna", b"anton"], counts)
-    mixer = context_mixing.Mixer.new()
-    mixer.learn([b"anna", b"anton"], counts)
-    spell = lambda words: 10 ** mixer.log10_words(words, context_mixing._guess(counts))
-    # Every one-byte word's spelling is its byte and a space; dividing by the space's chance leaves the byte's.
-    first = [bytes([b]) for b in range(256) if b != 0x0A]
-    assert spell(first).sum() < 1
-
-
-def test_words_are_guessed_from_the_words_before():
-    texts = [context_mixing.running_text(t) for t in ["Red apple", "green pear"] * 50]
-    counts = np.zeros((context_mixing.ORDERS, context_mixing.SLOTS, 2), dtype=np.uint32)
-    context_mixing.bit_counts(texts, counts)
-    mixer = context_mixing.Mixer.new()
-    mixer.learn(texts, counts)
-    after = lambda text: mixer.log10_words([context_mixing.running_text(text)], context_mixing._guess(counts))[1]
-    assert after("red apple") > after("green apple") + 0.5 and after("green pear") > after("red pear") + 0.5
+def test_chances_of_all_codes_add_up_to_one():
+    rng = np.random.default_rng(5)
+    mixer, guesses = context_mixing.Mixer.new(), rng.normal(0, 3, (context_mixing.ORDERS, context_mixing.SLOTS)).astype(np.float32)
+    # Class c has numbers of c % 4 bits; the code begins with the class.
+    kinds = np.arange(1 << context_mixing.CLASS_BITS)
+    values = np.concatenate([(c << c % 4) + np.arange(1 << c % 4) for c in kinds])
+    widths = np.repeat(context_mixing.CLASS_BITS + kinds % 4, 1 << kinds % 4)
+    same = [np.full(len(values), 7, dtype=np.uint32)] * context_mixing.ORDERS
+    assert math.isclose((10 ** mixer._log10(context_mixing.Symbols(values, widths, same, 0, 24), guesses)).sum(), 1, rel_tol=1e-4)
+
+
+def test_words_are_guessed_from_the_words_before(spark):
+    texts = ["Red apple", "green pear"] * 50 + ["red apple", "green apple", "red pear", "green pear"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context_mixing.score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert got[100] > got[101] + 0.3 and got[103] > got[102] + 0.3
 
 
 def test_shared_lines_stay_once(docs, no_docs, odd_texts):
