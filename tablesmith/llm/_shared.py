@@ -49,6 +49,27 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(sc.applicationId)
 
 
+def set_aside(df: DataFrame, *added: str) -> tuple[DataFrame, dict[str, str]]:
+    """Make way for columns about to be added: an own column ``score`` becomes ``score_before``, so both stay.
+
+    Returns the table and the new names by old name.
+    """
+    names, taken = {}, {*df.columns, *added}
+    for column in df.columns:
+        if column in added:
+            name = f"{column}_before"
+            while name in taken:
+                name += "_before"
+            names[column] = name
+            taken.add(name)
+    return (df.withColumnsRenamed(names) if names else df), names
+
+
+def own_columns(columns: list[str], names: dict[str, str]) -> list[Column]:
+    """The columns that a table had before :func:`set_aside`, under their old names."""
+    return [F.col(names[c]).alias(c) if c in names else F.col(c) for c in columns]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case the letters A to Z and no others."""
     return F.translate(text, UPPER_ASCII, UPPER_ASCII.lower())

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm._shared import WORD_SPACES, ascii_lower, saved
+from tablesmith.llm._shared import WORD_SPACES, ascii_lower, saved, set_aside
 from tablesmith.storage import work_dir
 from tablesmith.tables import load
 
@@ -81,9 +81,11 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     A null or empty text has one empty line; a null text becomes empty.  Repeated rows count
     as documents of their own, and those with the largest id all keep a line.  Null ids are
-    smaller than any other.
+    smaller than any other.  Own columns ``n_lines`` and ``n_dropped`` get ``_before`` at their end.
     """
     spark = docs.sparkSession
+    docs, names = set_aside(docs, "n_lines", "n_dropped")
+    doc_id, text = names.get(doc_id, doc_id), names.get(text, text)
     body = F.coalesce(F.col(text), F.lit(""))
     folder = f"{work_dir(spark)}/line-keys-{uuid.uuid4().hex}"
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_hash"), line_keys(body, shortest).alias("keys")) \

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm._shared import crc32_of_id, ship_package, text_bytes, text_slices
+from tablesmith.llm._shared import crc32_of_id, set_aside, ship_package, text_bytes, text_slices
 from tablesmith.llm.near_duplicates import word_hashes
 from tablesmith.tables import load
 
@@ -196,12 +196,16 @@ def fit_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = No
 
 
 def score_documents(docs: DataFrame, field: LineField, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to documents; a null or empty text has 0."""
+    """Add ``score`` (0 to 1, higher is better) to documents; a null or empty text has 0.
+
+    An own column ``score`` becomes ``score_before``.
+    """
     ship_package(docs.sparkSession)
+    docs, names = set_aside(docs, "score")
     from pyspark.sql.types import DoubleType, StructField, StructType
 
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
-    at = docs.columns.index(text)
+    at = docs.columns.index(names.get(text, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, at):

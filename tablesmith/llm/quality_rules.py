@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm._shared import WORD_SPLIT
+from tablesmith.llm._shared import WORD_SPLIT, own_columns, set_aside
 from tablesmith.tables import load
 
 #: Most labelled documents that rules are learned from.
@@ -179,13 +179,19 @@ def rejecting_rule(rules: list[Rule]) -> Column:
     return out
 
 
+#: What judging adds to documents.
+VERDICT = (*COUNTS, "base_failed", "rejected_by", "kept")
+
+
 def judge(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
     """Add the COUNTS, ``base_failed``, ``rejected_by`` and ``kept`` to documents.
 
     ``base_failed``: fewer than ten words, or over a fifth of them in repeated windows; null
-    and empty texts fail.  ``kept``: neither that nor rejected by a rule.
+    and empty texts fail.  ``kept``: neither that nor rejected by a rule.  Own columns of
+    these names get ``_before`` at their end.
     """
-    return with_text_counts(docs, text) \
+    docs, names = set_aside(docs, *VERDICT)
+    return with_text_counts(docs, names.get(text, text)) \
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))) \
         .withColumn("rejected_by", rejecting_rule(rules)) \
         .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
@@ -198,7 +204,7 @@ def accepted(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFram
     where they would be computed once for every mention.
     """
     numbered = judge(docs, rules, text).withColumn("__row", F.monotonically_increasing_id())
-    return numbered.where("kept AND __row >= 0").select(*docs.columns)
+    return numbered.where("kept AND __row >= 0").select(*own_columns(docs.columns, set_aside(docs, *VERDICT)[1]))
 
 
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.llm._shared import saved
+from tablesmith.llm._shared import saved, set_aside
 from tablesmith.tables import load
 
 #: Bytes a record takes besides its text.
@@ -72,9 +72,11 @@ def assign_shards(df: DataFrame, shards: int, key: str, size: str, record_id: st
     ``key`` is a long column that orders the records, ``size`` a positive long column.
     Null keys and ids sort first.  Repeated rows get slots of their own.  Shard sizes
     differ from the mean by no more than one record at either end.  An empty table gives
-    an empty result.
+    an empty result.  Own columns ``shard`` and ``slot`` get ``_before`` at their end.
     """
     spark = df.sparkSession
+    df, names = set_aside(df, "shard", "slot")
+    key, size, record_id = (names.get(c, c) for c in (key, size, record_id))
     ranges = ranges or max(4 * shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cut = range_partition(df, key, size, record_id, ranges).withColumns({
         "__key": F.coalesce(F.col(key), F.lit(_FIRST)), "__size": F.col(size)})
