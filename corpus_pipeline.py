@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm._shared import saved
+from tablesmith.llm._shared import own_columns, saved, set_aside
 from tablesmith.llm.line_dedup import drop_shared_lines
 from tablesmith.llm.line_quality import fit_documents, score_documents
 from tablesmith.llm.near_duplicates import near_duplicate_groups
@@ -32,14 +32,14 @@ def reject_by_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     The classifier learns from all documents of the folder: hardly any bad ones are left here.
     """
     field = fit_documents(load(spark, folder, "documents"), load(spark, folder, "labels"))
-    return score_documents(docs, field).where("score >= 0.5").select(*docs.columns)
+    return score_documents(docs, field).where("score >= 0.5").select(*own_columns(docs.columns, set_aside(docs, "score")[1]))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop long lines that five or more documents share, but for one copy."""
     size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
     return drop_shared_lines(docs).withColumn("n_chars", F.when(F.col("n_dropped") > 0, size).otherwise(F.col("n_chars"))) \
-        .select(*docs.columns)
+        .select(*own_columns(docs.columns, set_aside(docs, "n_lines", "n_dropped")[1]))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
