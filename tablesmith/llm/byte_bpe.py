@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,13 +90,7 @@ class ByteBpe:
         return self.decode_to_bytes(ids).decode("utf-8", errors="replace")
 
 
-def encode_each(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
-    """Encode every piece by itself."""
-    return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-
-def encode_pieces(tokenizer: Tokenizer, known: dict[str, bytes], pieces: re.Pattern, texts: list[str],
-                  encode: Callable[[Tokenizer, list[str]], list[bytes]] = encode_each) -> list[bytes]:
+def encode_pieces(tokenizer: Tokenizer, known: dict[str, bytes], pieces: re.Pattern, texts: list[str]) -> list[bytes]:
     """Encode texts whose pieces can be encoded one by one; ``known`` remembers pieces between calls."""
     out = []
     step = 500_000  # characters looked at together
@@ -114,7 +108,8 @@ def encode_pieces(tokenizer: Tokenizer, known: dict[str, bytes], pieces: re.Patt
         found = {}
         for i in range(0, len(new), 5_000):  # an encoding takes far more memory than its ids
             part = new[i:i + 5_000]
-            found.update(zip(part, encode(tokenizer, part)))
+            found.update((piece, np.array(e.ids, dtype="<u4").tobytes())
+                         for piece, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
         long = {piece: found[piece] for piece in new if len(piece) > REMEMBERED_LENGTH}
         known.update(found)
         out += [b"".join(map(known.__getitem__, words)) for words in cut]

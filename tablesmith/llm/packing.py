@@ -13,8 +13,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesmith.llm._shared import saved, ship_package
-from tablesmith.llm.byte_bpe import _SPACES, encode_pieces
+from tablesmith.llm.byte_bpe import _SPACES, REMEMBERED, REMEMBERED_LENGTH, byte_characters
 from tablesmith.llm.near_duplicates import _mix
 from tablesmith.llm.sharding import range_partition
 from tablesmith.tables import load
@@ -38,46 +38,71 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 COMMON = 8
 #: The tokenizer drops white space and never joins what stands on both sides of it, nor a letter or digit
 #: with the ASCII punctuation after it.  These are the letters that stay one letter in lower case.
-_LETTERS = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
-WORDS = re.compile(f"[{_LETTERS}]++(?![^!-/:-@\\[-`{{-~{_SPACES}])|[^{_SPACES}]+")
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+WORDS = re.compile(f"[0-9{_LETTERS}]++(?![^!-/:-@\\[-`{{-~{_SPACES}])|[^{_SPACES}]+")
+#: Words that normalisation only puts in lower case.  Before merging, the tokenizer cuts them into these parts.
+_PLAIN, _PARTS = re.compile(f"[0-9{_LETTERS}]+"), re.compile(f"[0-9]|[{_LETTERS}]+")
 
-_loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
+class WordIds(dict):
+    """The ids of words as unsigned 16-bit integers, worked out when a word is first looked up."""
 
-def encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Encode words as one text with spaces between them, and tell each word's ids by their offsets."""
-    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    at = np.fromiter(map(itemgetter(0), encoding.offsets), dtype=np.int64, count=len(encoding))
-    data = np.array(encoding.ids, dtype="<u4").tobytes()
-    stops = (4 * np.searchsorted(at, ends)).tolist()
-    return [data[a:b] for a, b in zip([0, *stops], stops)]
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._characters = byte_characters()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            data = array("H", [token.id for token in self._model.tokenize(word.lower())]).tobytes()
+        elif _PLAIN.fullmatch(word):
+            data = array("H", [token.id for part in _PARTS.findall(word) for token in self._model.tokenize(self._spelled(part))]).tobytes()
+        else:
+            data = array("H", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = data
+        return data
+
+    def _spelled(self, part: str) -> str:
+        """One character for each byte, as the model has them."""
+        return "".join(map(self._characters.__getitem__, part.lower().encode()))
+
+    def encode(self, text: str) -> bytes:
+        """A whole text's ids."""
+        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+
+
+_loaded: dict[str, WordIds] = {}
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode texts: ``doc_id``, ``ids`` (little-endian unsigned 16-bit integers, END_ID last), ``n`` and ``nearby``.
 
     ``nearby`` holds the smallest hashes of the text's ids, so texts with common words are often close in its order.
-    A null text is empty and has END_ID only.
+    A null text is empty and has END_ID only.  Tokenizers with more than 65,536 ids are refused.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        content = f.read()
+    if Tokenizer.from_str(content).get_vocab_size() > 1 << 16:
+        raise ValueError(f"{tokenizer_file} has more than 65,536 ids")
+    definition = docs.sparkSession.sparkContext.broadcast(content)
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = str(zlib.crc32(definition.value.encode()))
         if key not in _loaded:
-            _loaded[key] = Tokenizer.from_str(definition.value), {}
-        tokenizer, known = _loaded[key]
+            _loaded[key] = WordIds(Tokenizer.from_str(definition.value))
+        words, end = _loaded[key], END_ID.to_bytes(2, "little")
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [np.append(np.frombuffer(x, dtype="<u4"), END_ID) for x in
-                       encode_pieces(tokenizer, known, WORDS, [t or "" for t in part.column(1).to_pylist()], encode_together)]
+                ids = [words.encode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([nearby_key(x[:-1]) for x in ids], pa.int64())], ["doc_id", "ids", "n", "nearby"])
+                    [part.column(0), pa.array([x + end for x in ids], pa.binary()), pa.array([len(x) // 2 + 1 for x in ids], pa.int64()),
+                     pa.array([nearby_key(np.frombuffer(x, dtype="<u2")) for x in ids], pa.int64())], ["doc_id", "ids", "n", "nearby"])
 
     return chosen.mapInArrow(run, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, ids binary, n long, nearby long")
 

@@ -8,18 +8,22 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tablesmith.llm.byte_bpe import encode_pieces
-from tablesmith.llm.packing import SHARD_TOKENS, WORDS, LexicalIndex, encode_together, key_ranges, nearby_key
+from tablesmith.llm.packing import SHARD_TOKENS, LexicalIndex, WordIds, key_ranges, nearby_key
 
 
-def test_words_encoded_together_equal_whole_texts():
+def test_words_encoded_one_by_one_equal_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Made-up texts of letters, marks and punctuation that normalisation could join or change.
-    letters = "aAzZ9'sStTdre.,_-<>=\u00a7\u00b2I\u0130\u0131\u00df\u03c3\u03a3\u0338\u0331\u0301\u0307\t\n  Hh\u0142\u4e2d"
+    letters = "aAzZ90\x1c\x1f\x85'sStTdre.,_-<>=\u00a7\u00b2I\u0130\u0131\u00df\u03c3\u03a3\u0338\u0331\u0301\u0307\t\n  Hh\u0142\u4e2d"
     dice = random.Random(5)
     texts = ["", " ", "It's here.", *("".join(dice.choices(letters, k=dice.randint(0, 30))) for _ in range(20_000))]
-    whole = [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    assert encode_pieces(tokenizer, {}, WORDS, texts, encode_together) == whole
+    whole = [np.array(e.ids, dtype="<u2").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    words = WordIds(tokenizer)
+    assert [words.encode(t) for t in texts] == whole
+    # Every letter that words may consist of, by itself and between others.
+    for letter in map(chr, range(0x41, 0x250)):
+        for word in (letter, f"a{letter}b", f"{letter}{letter}", f"1{letter}23"):
+            assert words.encode(word) == np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u2").tobytes()
 
 
 def test_similar_texts_stay_close_in_inputs_of_any_size():
