@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablesmith import roles
 from tablesmith.functions.text import nan_to_null, parse_decimal, parse_period, tidy_spaces
 from tablesmith.operators import aggregates, charts, columns, filters, geo, missing, ordering, profile
+from tablesmith.sources.export import export_csv, load_export
 from tablesmith.storage import save_table, table_path
 from tablesmith.tables import load
 
@@ -172,6 +173,12 @@ def browse_last_page(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.read_page(spark, path, -1).select("page_row", "obs_id", "source", "loaded_at")
 
 
+def working_table_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the working table as CSV files for each source, every row once, and load what the files hold."""
+    rows = observations(spark, folder).dropDuplicates(["obs_id"])
+    return load_export(spark, export_csv(rows, table_path(spark, "observations_csv", folder), "source"), rows.schema)
+
+
 def label_standardisation(spark: SparkSession, folder: str) -> DataFrame:
     """One spelling for labels that differ only in case or spaces; the replaced spellings are kept for review."""
     rows = observations(spark, folder).select("obs_id", "source", *LABEL_COLUMNS).dropDuplicates(["obs_id"])
