@@ -8,6 +8,7 @@ which Spark pre-aggregates on every partition before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,23 +65,19 @@ def with_pct_of_max(freq: DataFrame, group: Sequence[str]) -> DataFrame:
         .drop("__top")
 
 
-def _per_column_table(df: DataFrame, cols: list[str], stat, name: str, with_roles: bool) -> DataFrame:
-    """``stat(df, col)`` for each column in one aggregate pass, in long form, with roles.
-
-    Roles come from their own aggregate (the text-date rule); folding those
-    flags into a distinct-count aggregate would evaluate them once per
-    expanded row instead of once per row.
-    """
+def _per_column_table(df: DataFrame, cols: list[str], stat, name: str) -> DataFrame:
+    """``stat(df, col)`` for each column in one aggregate pass, in long form, with roles."""
     sub = df.select(*[quoted(c) for c in cols])
     aggs = [stat(sub, c).alias(f"__stat{i}") for i, c in enumerate(cols)]
     structs = [F.struct(F.lit(c).alias("column"),
                         F.coalesce(F.col(f"__stat{i}"), F.lit(0)).cast("long").alias(name))
                for i, c in enumerate(cols)]
-    out = sub.agg(*aggs).select(F.inline(F.array(*structs)))
-    if not with_roles:
-        return out
-    r = roles.infer_roles(sub).select("column", "role")
-    return out.join(F.broadcast(r), "column", "inner").select("column", "role", name)
+    return _with_roles(sub.agg(*aggs).select(F.inline(F.array(*structs))), sub, name)
+
+
+def _with_roles(stats: DataFrame, df: DataFrame, name: str) -> DataFrame:
+    r = roles.infer_roles(df).select("column", "role")
+    return stats.join(F.broadcast(r), "column", "inner").select("column", "role", name)
 
 
 def _normalised(df: DataFrame, col: str) -> Column:
@@ -96,12 +93,14 @@ def distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = None,
                     with_roles: bool = True) -> DataFrame:
     """Each column's role and its number of distinct non-missing values (0 for all-null columns).
 
-    One pass: Spark plans the distinct counts of all columns as one expanded
-    aggregation on typed values, with the role flags in the same aggregate.
+    Every column is counted on its own, so a task holds the distinct values of one column only.
+    Counting all columns in one aggregate would copy each row once per column.
     """
     cols = as_list(cols) or list(df.columns)
-    return _per_column_table(df, cols, lambda d, c: F.count_distinct(_normalised(d, c)),
-                             "distinct_values", with_roles)
+    counts = [df.agg(F.count_distinct(_normalised(df, c)).alias("distinct_values")).select(F.lit(c).alias("column"), "distinct_values")
+              for c in cols]
+    out = reduce(DataFrame.unionByName, counts)
+    return _with_roles(out, df.select(*[quoted(c) for c in cols]), "distinct_values") if with_roles else out
 
 
 def approx_distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = None,
@@ -115,7 +114,7 @@ def approx_distinct_counts(df: DataFrame, cols: str | Sequence[str] | None = Non
     """
     cols = as_list(cols) or list(df.columns)
     stat = lambda d, c: F.hll_sketch_estimate(F.hll_sketch_agg(value_text(d, c), lg_k))
-    return _per_column_table(df, cols, stat, "approx_distinct", True)
+    return _per_column_table(df, cols, stat, "approx_distinct")
 
 
 def approx_top_values(df: DataFrame, cols: str | Sequence[str] | None = None, k: int = 10,

@@ -57,3 +57,10 @@ def test_partitioning_changes_no_result(spark, sf001):
         for a, b in zip(one, many):
             for x, y in zip(a, b):
                 assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
+
+
+def test_distinct_counts_never_copy_rows_for_each_column(spark):
+    df = spark.createDataFrame([(1, 0.0, "a"), (2, -0.0, "A"), (3, float("nan"), None)], "id long, x double, t string")
+    counted = profile.distinct_counts(df)
+    assert {r.column: r.distinct_values for r in counted.collect()} == {"id": 3, "x": 1, "t": 2}
+    assert "Expand" not in counted._jdf.queryExecution().optimizedPlan().toString()
