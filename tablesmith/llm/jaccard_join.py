@@ -3,10 +3,12 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches the threshold.
 
 * Equal sets are joined first, and one document stands for each set.
-* Shingles that a single set has are put first in the order of all shingles.  Two linked
-  sets must share one of their first shingles, so a set of mostly own text meets no other.
-* Each shared shingle has a list of its sets, by size.  From where the shingle stands in a set
-  follows how large a set it can still link with.  The list is cut into blocks where no set
+* Every larger set is cut into as many parts as all sets of about its size, by the hashes of its
+  shingles.  Linked sets differ in few shingles, so most of their parts are equal.  In many documents, single
+  shingles meet by chance; parts with several shingles hardly ever do.  Small sets keep single shingles as parts.
+* Parts that a single set has are put first in the order of all parts, the others follow by size.  Two
+  linked sets must share one of their first parts, so a set of mostly own text meets no other.
+* Each shared part has a list of its sets, by size.  The list is cut into blocks where no set
   reaches the sizes that follow; sets in different blocks are never compared.
 * In a block every set is compared with one of them, the centre.  The others' answers follow from
   the centre's: sets linked with it are joined already, and for the rest, the strays, the
@@ -18,6 +20,7 @@ No link is lost on the way: every linked pair shares a block, and so a centre.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,13 @@ from pyspark.sql import functions as F
 from tablesmith.llm._packed import bucket_count, dealt, gathered, marked, marks_of
 from tablesmith.llm._shared import saved, ship_package, text_slices
 from tablesmith.llm.components import connected_components
-from tablesmith.llm.near_duplicates import links_by_differences, shingle_sets
+from tablesmith.llm.near_duplicates import _mix, links_by_differences, shingle_sets
 from tablesmith.tables import load
 
-#: Shingles that a task holds before it hands them on.
+#: Shingles whose parts a task holds before it hands them on.
 MOST_HELD = 1 << 22
+#: Sets with fewer shingles aren't cut into parts.
+SMALL_SET = 40
 #: Comparisons of strays with members of their group, and differences of members, that one task gets, about.
 COMPARISONS, DIFFERENCES = 4_000_000, 2_000_000
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
@@ -65,11 +70,49 @@ def _twice_at_most(shingles: np.ndarray) -> np.ndarray:
     return shingles[np.append([True, True], shingles[2:] != shingles[:-2])[:len(shingles)]]
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch], words: int, marks: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
-    """All sets' shingles, dealt to buckets; the upper half of a hash chooses the bucket, the lower half is sent."""
-    held, size = [], 0
+def _size_limits(percent: int) -> np.ndarray:
+    """Where classes of set sizes end.  Linked sets are in the same class or in neighbouring ones."""
+    limits = [SMALL_SET]
+    while limits[-1] < 1 << 40:
+        limits.append(-(-limits[-1] * max(150, -(-10_000 // percent)) // 100))
+    return np.array(limits)
+
+
+@lru_cache(maxsize=None)
+def _cuts(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of sets with up to ``largest`` shingles begin, and a random number for each part.
+
+    There are more parts than two linked sets can have differences.
+    """
+    parts = 2 * largest * (100 - percent) // (100 + percent) * 5 // 4 + 2
+    begins = np.array([(i << 64) // parts for i in range(parts)], dtype=np.uint64)
+    return begins, _mix(np.arange(parts, dtype=np.uint64) + np.uint64(largest << 32))
+
+
+def parts_of(shingles: np.ndarray, percent: int, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Cut a sorted set into parts, once for its own class of sizes and once for the next if it can link with sets there.
+
+    Yields hashes of the parts, their numbers of shingles, and how many parts must be looked
+    at: in any order of all parts, linked sets share one of their first so many.
+    """
+    n = len(shingles)
+    reach = 100 * n // percent
+    for k in sorted({int(np.searchsorted(limits, size, "right")) for size in (n, reach)}):
+        if k == 0:
+            yield shingles, np.full(n, 2), n - -(-percent * n // 100) + 1
+            continue
+        largest = int(limits[k]) - 1
+        begins, salt = _cuts(largest, percent)
+        edges = np.append(np.searchsorted(shingles, begins), n)
+        totals = np.append(np.uint64(0), np.cumsum(shingles, dtype=np.uint64))[edges]
+        yield _mix(np.diff(totals) + salt), np.diff(edges), (n + min(reach, largest)) * (100 - percent) // (100 + percent) + 1
+
+
+def _all_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, marks: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
+    """All sets' parts of two shingles or more, dealt to buckets; the upper half of a hash chooses the bucket, the lower half is sent."""
+    limits, held, size = _size_limits(percent), [], 0
     for _, sets in _sets(batches, words, marks):
-        held += sets
+        held += [parts[sizes > 1] for s in sets for parts, sizes, _ in parts_of(s, percent, limits)]
         size += sum(map(len, sets))
         if size > MOST_HELD:
             x = _twice_at_most(np.concatenate(held))
@@ -85,20 +128,25 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     return pa.table({"low": np.unique(low[1:][low[1:] == low[:-1]]).astype(np.int64)})
 
 
-def _first_shingles(batches: Iterator[pa.RecordBatch], words: int, percent: int, marks: Broadcast, shared: Broadcast,
-                    buckets: int) -> Iterator[pa.RecordBatch]:
-    """Index entries of each set's first shingles that other sets may have: the shingle, the set, its size, and the shingle's position."""
+def _first_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, marks: Broadcast, shared: Broadcast,
+                 buckets: int) -> Iterator[pa.RecordBatch]:
+    """Index entries of each set's first parts that other sets may have: the part, the set, its size, and how many shingles surely differ."""
+    limits = _size_limits(percent)
     for _, sets in _sets(batches, words, marks):
         entries = []
         for s in sets:
-            common = marked(shared.value, s)
-            own, first = len(s) - int(common.sum()), len(s) - -(-percent * len(s) // 100) + 1
-            if first > own:
-                found = s[common][:first - own]
-                entries.append((found, np.full(len(found), _set_hash(s, 0)), np.full(len(found), len(s)), own + np.arange(len(found))))
+            for parts, sizes, first in parts_of(s, percent, limits):
+                common = marked(shared.value, parts) | (sizes < 2)
+                own = len(parts) - int(common.sum())
+                if first > own:
+                    single = parts is s
+                    parts, sizes = parts[common], sizes[common]
+                    found = parts[np.lexsort((parts, -sizes))[:first - own]]
+                    differ = own + np.arange(len(found)) if single else np.zeros(len(found))
+                    entries.append((found, np.full(len(found), _set_hash(s, 0)), np.full(len(found), len(s)), differ))
         if entries:
-            shingle, node, size, position = map(np.concatenate, zip(*entries))
-            yield dealt(shingle, buckets, shingle=shingle, node=node, size=size.astype(np.int32), position=position.astype(np.int32))
+            part, node, size, position = map(np.concatenate, zip(*entries))
+            yield dealt(part, buckets, shingle=part, node=node, size=size.astype(np.int32), position=position.astype(np.int32))
 
 
 def centres_of_blocks(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, position: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,12 +193,13 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     sets = saved(sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("node")), "sets")
 
     firsts = spark.sparkContext.broadcast(marks_of(sets, F.xxhash64("node")))
-    repeated = texts.mapInArrow(lambda b: _all_shingles(b, words, firsts, buckets), "bucket int, low binary") \
+    repeated = texts.mapInArrow(lambda b: _all_parts(b, words, percent, firsts, buckets), "bucket int, low binary") \
         .groupBy("bucket").applyInArrow(_repeated, "low long")
     shared = spark.sparkContext.broadcast(marks_of(repeated, F.col("low")))
-    entries = texts.mapInArrow(lambda b: _first_shingles(b, words, percent, firsts, shared, buckets),
+    entries = texts.mapInArrow(lambda b: _first_parts(b, words, percent, firsts, shared, buckets),
                                "bucket int, shingle binary, node binary, size binary, position binary")
     spokes = entries.groupBy("bucket").applyInArrow(lambda b: _centres(b, percent), "centre_hash long, node_hash long").distinct()
+    spokes = _widest(saved(spokes, "blocks"))
     for side in ("centre", "node"):
         spokes = spokes.join(sets.select(F.col("h1").alias(f"{side}_hash"), F.col("node").alias(side)), f"{side}_hash")
     spokes = saved(spokes.where("centre <> node").select("centre", "node"), "spokes")
@@ -162,6 +211,18 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     return grouped.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
 
 
+def _widest(spokes: DataFrame) -> DataFrame:
+    """Leave out centres whose members all belong to another centre too, and so meet there.
+
+    A centre has the smallest hash of its members, so no two centres are left out for each other.
+    """
+    wider = spokes.groupBy(F.col("node_hash").alias("centre_hash")).agg(F.min("centre_hash").alias("wider"))
+    there = spokes.select(F.col("centre_hash").alias("wider"), "node_hash", F.lit(1).alias("there"))
+    spare = spokes.join(wider, "centre_hash").join(there, ["wider", "node_hash"], "left") \
+        .groupBy("centre_hash").agg(F.count("there").alias("there"), F.count(F.lit(1)).alias("members")).where("there = members").select("centre_hash")
+    return spokes.join(spare, "centre_hash", "left_anti")
+
+
 def _compared(texts: DataFrame, spokes: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
     """Every member with its centre: its size ``n``, the shingles ``apart`` that only one of both has, and whether they are ``linked``.
 

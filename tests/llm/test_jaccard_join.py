@@ -68,3 +68,28 @@ def test_blocks_end_where_no_set_reaches_on():
     lists[0] = lists[0].astype(np.uint64)
     centre, node = jaccard_join.centres_of_blocks(*lists, 80)
     assert list(zip(centre.tolist(), node.tolist())) == [(11, 12), (13, 14)]
+
+
+def first_parts(shingles: np.ndarray, percent: int) -> set:
+    limits = jaccard_join._size_limits(percent)
+    return {p for parts, sizes, first in jaccard_join.parts_of(np.unique(shingles), percent, limits)
+            for p in parts[np.lexsort((parts, -sizes))[:first]].tolist()}
+
+
+def test_linked_sets_share_a_first_part():
+    dice = np.random.default_rng(1)
+    for percent in (50, 80, 85, 99):
+        for size in [*range(1, 70), 89, 90, 134, 135, 700, 5000]:
+            a = dice.integers(1 << 63, size=size, dtype=np.uint64) * np.uint64(2)
+            gone = dice.integers(0, size * (100 - percent) // 100 + 1)
+            new = (100 * (size - gone) - percent * size) // percent
+            b = np.append(a[gone:], dice.integers(1 << 63, size=new, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+            assert first_parts(a, percent) & first_parts(b, percent)
+
+
+def test_sets_of_common_shingles_hardly_meet():
+    # Every shingle is in about eight sets by chance, as in large inputs.
+    dice = np.random.default_rng(2)
+    pool = dice.integers(1 << 63, size=20_000, dtype=np.uint64) * np.uint64(2)
+    firsts = [first_parts(dice.choice(pool, 400, replace=False), 80) for _ in range(400)]
+    assert sum(map(len, firsts)) - len(set().union(*firsts)) < 400
