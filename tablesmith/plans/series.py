@@ -51,7 +51,9 @@ def arima_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every series 30 days ahead and save history and forecast together."""
-    out = fc.forecast(readings_daily(spark, folder), "series", "day", "total", INTERVAL, 30)
+    # A forecast reads its daily values several times; saved, they are added up only once.
+    daily = save_table(readings_daily(spark, folder), table_path(spark, "daily_forecast_days", folder))
+    out = fc.forecast(daily, "series", "day", "total", INTERVAL, 30)
     return save_table(out, table_path(spark, "daily_forecast", folder))
 
 

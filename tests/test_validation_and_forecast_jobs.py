@@ -43,3 +43,13 @@ def test_forecasts_add_predicted_differences_to_the_week_before(spark, data_dir)
             levels.append(None if levels[-7] is None else levels[-7] + steps[h])
             value = got[s]["forecast"][history[s][-1][0] + datetime.timedelta(h)]
             assert value == levels[-1] or math.isclose(value, levels[-1], rel_tol=1e-9, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("job, source", [("daily_forecast", "readings")])
+def test_a_forecast_reads_its_source_only_once(spark, data_dir, monkeypatch, job, source):
+    given = []
+    inner = series.fc.forecast
+    monkeypatch.setattr(series.fc, "forecast", lambda daily, *a, **k: given.append(daily) or inner(daily, *a, **k))
+    getattr(series, job)(spark, os.path.join(data_dir, "sf0.001"))
+    files = given[0].inputFiles()
+    assert files and not any(f"{source}.parquet" in f for f in files)
