@@ -69,12 +69,13 @@ def observation_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
                        nan_to_null(F.col("amount")).alias("amount")) \
         .where(F.col("day").isNotNull()) \
         .groupBy("source", "day").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"))
+    daily = save_table(daily, table_path(spark, "observation_daily_forecast_days", folder))
     return fc.forecast(daily, "source", "day", "total", INTERVAL, 14, fill_gaps=True)
 
 
 def upload_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each uploaded daily sheet 30 days ahead and save history and forecast."""
-    daily = upload_daily_series(load(spark, folder, "upload_lines"))
+    daily = save_table(upload_daily_series(load(spark, folder, "upload_lines")), table_path(spark, "upload_series_forecast_days", folder))
     out = fc.forecast(daily, "upload_id", "day", "total", INTERVAL, 30)
     return save_table(out, table_path(spark, "upload_series_forecast", folder))
 

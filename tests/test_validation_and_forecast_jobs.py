@@ -45,7 +45,8 @@ def test_forecasts_add_predicted_differences_to_the_week_before(spark, data_dir)
             assert value == levels[-1] or math.isclose(value, levels[-1], rel_tol=1e-9, abs_tol=1e-6)
 
 
-@pytest.mark.parametrize("job, source", [("daily_forecast", "readings")])
+@pytest.mark.parametrize("job, source", [("daily_forecast", "readings"), ("upload_series_forecast", "upload_lines"),
+                                         ("observation_daily_forecast", "observations")])
 def test_a_forecast_reads_its_source_only_once(spark, data_dir, monkeypatch, job, source):
     given = []
     inner = series.fc.forecast
